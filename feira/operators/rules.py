@@ -98,16 +98,17 @@ def _stamped(df: DataFrame, stamp: RunStamp) -> DataFrame:
     return df.withColumns({"processed_at": stamp.processed_at(), "run_id": F.lit(stamp.run_id)})
 
 
-def route_clean(classified: DataFrame, stamp: RunStamp) -> DataFrame:
-    """Accepted sales with no alert, in the 24-column curated layout."""
-    return _stamped(classified.where(F.col("classe") == "clean"), stamp).select(*CURATED_COLUMNS)
+def route_clean(classified: DataFrame, stamp: RunStamp, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Accepted sales with no alert, in the 24-column curated layout (plus `extra` columns)."""
+    return _stamped(classified.where(F.col("classe") == "clean"), stamp).select(*CURATED_COLUMNS, *extra)
 
 
-def route_flagged(classified: DataFrame, stamp: RunStamp) -> DataFrame:
+def route_flagged(classified: DataFrame, stamp: RunStamp, extra: tuple[str, ...] = ()) -> DataFrame:
     """Accepted sales with at least one alert, with all five alert flags."""
-    return _stamped(classified.where(F.col("classe") == "flagged"), stamp).select(*CURATED_COLUMNS, *ALERT_FLAGS)
+    flagged = classified.where(F.col("classe") == "flagged")
+    return _stamped(flagged, stamp).select(*CURATED_COLUMNS, *ALERT_FLAGS, *extra)
 
 
-def route_rejected(classified: DataFrame, stamp: RunStamp) -> DataFrame:
+def route_rejected(classified: DataFrame, stamp: RunStamp, extra: tuple[str, ...] = ()) -> DataFrame:
     """Rejected sales with their original text and the rejection reason."""
-    return _stamped(classified.where(F.col("classe") == "rejected"), stamp).select(*REJECTED_COLUMNS)
+    return _stamped(classified.where(F.col("classe") == "rejected"), stamp).select(*REJECTED_COLUMNS, *extra)

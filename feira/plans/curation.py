@@ -140,12 +140,20 @@ def output_tables(output_dir: str) -> dict[str, str]:
     return {name: f"{root}/{name}" for name in ("clean", "flagged", "rejected", "dq_report")}
 
 
-def curate(raw: DataFrame, output_dir: str, run_at: datetime = DEFAULT_RUN_AT, with_landing: bool = True) -> dict:
+def curate(
+    raw: DataFrame,
+    output_dir: str,
+    run_at: datetime = DEFAULT_RUN_AT,
+    with_landing: bool = True,
+    keep_source_file: bool = False,
+) -> dict:
     """Curate raw sale rows and write the clean, flagged, rejected and report tables.
 
-    All four tables carry one shared run time and run id. Returns the run id
+    All four tables carry one shared run time and run id; `keep_source_file`
+    adds the landing file of each kept row as a last column. Returns the run id
     and the class counts of the surviving sales.
     """
+    extra = ("source_file",) if keep_source_file else ()
     spark = raw.sparkSession
     stamp = RunStamp(run_at)
     paths = output_tables(output_dir)
@@ -153,9 +161,9 @@ def curate(raw: DataFrame, output_dir: str, run_at: datetime = DEFAULT_RUN_AT, w
     try:
         classified_sales(raw, with_landing).write.parquet(staging)
         staged = spark.read.parquet(staging)
-        write_partitioned(route_clean(staged, stamp), paths["clean"])
-        write_partitioned(route_flagged(staged, stamp), paths["flagged"])
-        write_table(route_rejected(staged, stamp), paths["rejected"])
+        write_partitioned(route_clean(staged, stamp, extra), paths["clean"])
+        write_partitioned(route_flagged(staged, stamp, extra), paths["flagged"])
+        write_table(route_rejected(staged, stamp, extra), paths["rejected"])
         write_table(dq_report_of(staged), paths["dq_report"])
         counts = class_counts(staged).first().asDict()
     finally:

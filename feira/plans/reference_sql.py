@@ -474,3 +474,25 @@ QUERIES = {
         "FROM files f LEFT JOIN runs r USING (source_file) WHERE NOT coalesce(r.loaded, false)"
     ),
 }
+
+# --- final results of the streaming queries -------------------------------------------
+
+_LATE = "date_diff('day', data_venda, CAST(timezone('UTC', landed_at) AS DATE)) > 31"
+
+QUERIES["stream_curate_sales"] = _PIPELINE + (
+    "SELECT sale_id, source_file, classe, motivo_rejeicao, receita_total, lucro_total FROM classified"
+)
+QUERIES["stream_monthly_store_revenue"] = _PIPELINE + (
+    "SELECT loja, CAST(date_trunc('month', data_venda) AS DATE) AS mes_venda, "
+    f"{_money('receita_total')} AS receita_total, CAST(count(*) AS BIGINT) AS qtd_vendas "
+    f"FROM classified WHERE classe = 'clean' AND NOT ({_LATE}) GROUP BY 1, 2"
+)
+QUERIES["stream_file_quality_counts"] = f"WITH {STANDARDIZED_SALES_CTE} " + (
+    "SELECT source_file, max(landed_at) AS landed_at, CAST(count(*) AS BIGINT) AS linhas, "
+    "CAST(count(*) FILTER (WHERE sale_id IS NULL) AS BIGINT) AS sem_id, "
+    "CAST(count(*) FILTER (WHERE data_venda IS NULL) AS BIGINT) AS data_invalida, "
+    "CAST(count(*) FILTER (WHERE coalesce(quantidade <= 0, true)) AS BIGINT) AS quantidade_invalida, "
+    "CAST(count(*) FILTER (WHERE coalesce(custo_unitario <= 0, true)) AS BIGINT) AS custo_invalido, "
+    "CAST(count(*) FILTER (WHERE coalesce(preco_venda_unitario <= 0, true)) AS BIGINT) AS preco_invalido "
+    "FROM std GROUP BY source_file"
+)

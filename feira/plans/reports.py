@@ -283,3 +283,10 @@ def store_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three best-selling products of each store."""
     c = read_curated_sales(spark, data_dir)
     return ins.store_top_products(c)
+
+
+def resolve_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of spelling variants of the descriptive columns, with a canonical spelling each."""
+    from feira.operators.variants import resolve_name_variants as resolve
+
+    return resolve(read_curated_sales(spark, data_dir))

@@ -315,13 +315,15 @@ def start_curation_stream(
     """Start curating the export files under `landing` into the tables under `paths.state`.
 
     Each landed export file must arrive as one Parquet file (its lines arrive
-    together); `files_per_batch` bounds how many files one micro-batch takes.
+    together), anywhere below `landing` (for example in year/month folders);
+    `files_per_batch` bounds how many files one micro-batch takes.
     With `available_now` the query processes every file present, then stops; a
     later call with the same paths resumes after the last file it committed.
     """
     stream = (
         spark.readStream.schema(RAW_SALES)
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("recursiveFileLookup", "true")
         .parquet(landing)
         .select(*RAW_SALES.fieldNames())
     )

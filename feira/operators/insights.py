@@ -16,17 +16,23 @@ from feira.operators.dashboards import MEASURES, period_index, summarize, valid_
 from feira.operators.ranking import global_positions
 from feira.schemas import MONEY
 
-# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
-DISTINCT_RSD = 0.01
+# Log2 of the register count of the distinct-count sketch (DataSketches HLL): about
+# 0.8% relative standard error on large groups, exact coupon lists on small ones.
+DISTINCT_LG_K = 14
 # Accuracy of the quantile sketch: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct_products(curated: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Estimated distinct products per (loja, ano, mes), with the exact sale count."""
+def approx_distinct_products(curated: DataFrame, lg_k: int = DISTINCT_LG_K) -> DataFrame:
+    """Estimated distinct products per (loja, ano, mes), with the exact sale count.
+
+    The sketch is a fixed-size, mergeable aggregation buffer, so partial
+    aggregation before the shuffle keeps a hot store as cheap as any other,
+    and small groups are counted exactly.
+    """
     return curated.groupBy("loja", "ano", "mes").agg(
         F.count(F.lit(1)).alias("vendas"),
-        F.approx_count_distinct("produto", rsd).cast("bigint").alias("produtos_aprox"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("produto", lg_k)).cast("bigint").alias("produtos_aprox"),
     )
 
 

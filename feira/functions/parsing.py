@@ -11,16 +11,16 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feira.functions.text import clean_text, match_key
+from feira.functions.text import clean_text, fold_accents
 
 # Promotion tokens (upper case, accents folded) read as true and as false.
 PROMO_TRUE = ["1", "TRUE", "SIM", "S", "YES", "Y"]
 PROMO_FALSE = ["0", "FALSE", "NAO", "N"]
 
 # Shapes accepted for the sale date; `\z` anchors at the very end of the text.
-ISO_DATE = r"^\d{4}-\d{2}-\d{2}\z"
 BR_DATE = r"^\d{2}/\d{2}/\d{4}\z"
-LOOSE_DATE = r"^(\d{4})(?:-(\d{1,2})(?:-(\d{1,2})(?:[T ].*)?)?)?\z"
+# yyyy, yyyy-M or yyyy-M-d, optionally followed by 'T' or a space and anything.
+LOOSE_DATE = r"^(\d{4}(?:-\d{1,2}){0,2})(?:[T ].*)?\z"
 LENIENT_INT = r"^([+-]?\d+)(?:\.\d+)?\z"
 
 
@@ -43,35 +43,39 @@ def parse_lenient_int(c: Column) -> Column:
 
 
 def parse_sale_date(c: Column) -> Column:
+    """Parse a sale date from raw text (cleaned first); see `parse_clean_sale_date`."""
+    return parse_clean_sale_date(clean_text(c))
+
+
+def parse_clean_sale_date(t: Column) -> Column:
     """Parse a sale date from its clean text.
 
     First a valid ``yyyy-MM-dd``, then a valid ``dd/MM/yyyy``, then the loose ISO
     shapes ``yyyy``, ``yyyy-M``, ``yyyy-M-d`` and ``yyyy-M-d`` followed by 'T' or a
     space and anything, with missing parts taken as 1. Anything else is NULL.
+    A valid ``yyyy-MM-dd`` is also a loose ``yyyy-M-d``, so one loose parse
+    covers both ISO cases.
     """
-    t = clean_text(c)
-    year = F.regexp_extract(t, LOOSE_DATE, 1)
-    month = F.nullif(F.regexp_extract(t, LOOSE_DATE, 2), F.lit(""))
-    day = F.nullif(F.regexp_extract(t, LOOSE_DATE, 3), F.lit(""))
-    loose = F.concat_ws(
-        "-",
-        year,
-        F.lpad(F.coalesce(month, F.lit("1")), 2, "0"),
-        F.lpad(F.coalesce(day, F.lit("1")), 2, "0"),
-    )
+    part = F.regexp_extract(t, LOOSE_DATE, 1)
+    dashes = F.length(part) - F.length(F.replace(part, F.lit("-"), F.lit("")))
+    completed = F.concat(part, F.when(dashes == 0, F.lit("-1-1")).when(dashes == 1, F.lit("-1")).otherwise(F.lit("")))
     return F.coalesce(
-        F.when(t.rlike(ISO_DATE), F.try_to_date(t, "yyyy-MM-dd")),
         F.when(t.rlike(BR_DATE), F.try_to_date(t, "dd/MM/yyyy")),
-        F.when(t.rlike(LOOSE_DATE), F.try_to_date(loose, "yyyy-MM-dd")),
+        F.when(part != "", F.try_to_date(completed, "yyyy-M-d")),
     )
 
 
 def parse_promo_flag(c: Column) -> Column:
-    """Promotion flag: NULL or blank is 0, yes/no tokens map to 1/0, else read as an integer."""
-    key = match_key(c)
+    """Promotion flag from raw text (cleaned first); see `parse_clean_promo_flag`."""
+    return parse_clean_promo_flag(clean_text(c))
+
+
+def parse_clean_promo_flag(t: Column) -> Column:
+    """Promotion flag from clean text: NULL is 0, yes/no tokens map to 1/0, else read as an integer."""
+    key = fold_accents(F.upper(t))
     return (
-        F.when(key.isNull(), F.lit(0))
+        F.when(t.isNull(), F.lit(0))
         .when(key.isin(*PROMO_TRUE), F.lit(1))
         .when(key.isin(*PROMO_FALSE), F.lit(0))
-        .otherwise(parse_lenient_int(clean_text(c)))
+        .otherwise(parse_lenient_int(t))
     )

@@ -57,9 +57,14 @@ def match_key(c: Column) -> Column:
 
 def clean_category(c: Column) -> Column:
     """Map category spellings onto the three produce families, else title case."""
-    key = match_key(c)
+    return category_of_clean(clean_text(c))
+
+
+def category_of_clean(t: Column) -> Column:
+    """`clean_category` of text that is already clean."""
+    key = fold_accents(F.upper(t))
     out = None
     for prefix, label in CATEGORY_PREFIXES:
         cond = key.startswith(prefix)
         out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
-    return out.otherwise(title_text(c))
+    return out.otherwise(F.initcap(t))

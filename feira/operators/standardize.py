@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feira.functions.parsing import (
+    parse_clean_promo_flag,
+    parse_clean_sale_date,
     parse_lenient_int,
     parse_locale_number,
-    parse_promo_flag,
-    parse_sale_date,
 )
-from feira.functions.text import clean_category, clean_text, title_text, upper_text
+from feira.functions.text import category_of_clean, clean_text
 from feira.schemas import NUMERIC_COLUMNS, RAW_BUSINESS_COLUMNS, REPORTED_COLUMNS, TITLE_COLUMNS
 
 # Output order of the standardised working row.
@@ -98,18 +98,24 @@ def dedup_keys(raw: DataFrame) -> DataFrame:
     kept untouched for the rest of the standardisation.
     """
     _require_columns(raw)
-    return raw.withColumns(
+    staged = raw.withColumns({"_sale_id": clean_text(F.col("sale_id")), "_date_text": clean_text(F.col("data_venda"))})
+    return staged.withColumns(
         {
-            "_sale_id": clean_text(F.col("sale_id")),
-            "_data_venda": parse_sale_date(F.col("data_venda")),
+            "_data_venda": parse_clean_sale_date(F.col("_date_text")),
             "_receita_total_in": parse_locale_number(F.col("receita_total")),
         }
     )
 
 
 def standardize_rest(keyed: DataFrame, keep_lineage: bool = True) -> DataFrame:
-    """Finish the standardised row from the output of `dedup_keys`."""
-    text = {c: title_text(F.col(c)) for c in TITLE_COLUMNS}
+    """Finish the standardised row from the output of `dedup_keys`.
+
+    The clean text of each descriptive column is staged once, so the case,
+    category and flag rules built on it do not repeat the whitespace clean-up.
+    """
+    staged_names = [*TITLE_COLUMNS, "categoria", "unidade", "promocao"]
+    keyed = keyed.withColumns({f"_t_{c}": clean_text(F.col(c)) for c in staged_names})
+    text = {c: F.initcap(F.col(f"_t_{c}")) for c in TITLE_COLUMNS}
     numbers = {
         "quantidade": parse_locale_number(F.col("quantidade")),
         "custo_unitario": parse_locale_number(F.col("custo_unitario")),
@@ -119,15 +125,15 @@ def standardize_rest(keyed: DataFrame, keep_lineage: bool = True) -> DataFrame:
     originals = {f"{c}_raw": F.col(c) for c in NUMERIC_COLUMNS}
     exprs = {
         "sale_id": F.col("_sale_id"),
-        "data_venda_raw": clean_text(F.col("data_venda")),
+        "data_venda_raw": F.col("_date_text"),
         "data_venda": F.col("_data_venda"),
         "ano": parse_lenient_int(F.col("ano")),
         "mes": parse_lenient_int(F.col("mes")),
         **text,
-        "categoria": clean_category(F.col("categoria")),
-        "unidade": upper_text(F.col("unidade")),
+        "categoria": category_of_clean(F.col("_t_categoria")),
+        "unidade": F.upper(F.col("_t_unidade")),
         **numbers,
-        "promocao": parse_promo_flag(F.col("promocao")),
+        "promocao": parse_clean_promo_flag(F.col("_t_promocao")),
         "receita_total_in": F.col("_receita_total_in"),
         **reported,
     }

@@ -31,7 +31,7 @@ from feira.operators.standardize import (
 )
 from feira.schemas import ALERT_FLAGS, CURATED_SALES, DQ_REPORT, FLAGGED_SALES, REJECTED_SALES
 from feira.sources.sinks import write_partitioned, write_table
-from feira.sources.tables import read_partitioned, read_raw_sales
+from feira.sources.tables import read_partitioned, read_raw_sales, spread
 from feira.sources.workspace import job_output, new_scratch, remove_own_folder
 
 # Run time used when the caller injects none. It is pinned, not "now", so that a
@@ -52,17 +52,17 @@ def classified_sales(raw: DataFrame, with_landing: bool = True) -> DataFrame:
 
 def standardize_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standardised, typed working row for every raw sale row."""
-    return standardize_of(read_raw_sales(spark, data_dir))
+    return standardize_of(spread(read_raw_sales(spark, data_dir)))
 
 
 def clean_text_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleaned text columns of every raw sale row."""
-    return clean_text_of(read_raw_sales(spark, data_dir))
+    return clean_text_of(spread(read_raw_sales(spark, data_dir)))
 
 
 def parse_sale_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed date, period, promotion flag and numbers of every raw sale row."""
-    return parse_values_of(read_raw_sales(spark, data_dir))
+    return parse_values_of(spread(read_raw_sales(spark, data_dir)))
 
 
 def dedup_latest_sale(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,21 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over the cluster when it yields fewer splits than there are cores.
+
+    A file that cannot be split (one Parquet row group, one compressed CSV)
+    would otherwise run all its row-level parsing in a single task. Large
+    inputs have far more splits than cores and are left untouched, so this
+    never adds a shuffle at scale. Jobs that shuffle before their heavy work
+    (the dedup) do not need it: they parallelise after the exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one of the known tables with its declared schema."""
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))

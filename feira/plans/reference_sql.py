@@ -496,3 +496,114 @@ QUERIES["stream_file_quality_counts"] = f"WITH {STANDARDIZED_SALES_CTE} " + (
     "CAST(count(*) FILTER (WHERE coalesce(preco_venda_unitario <= 0, true)) AS BIGINT) AS preco_invalido "
     "FROM std GROUP BY source_file"
 )
+
+# --- raw-data audits ----------------------------------------------------------------
+
+_RAW_COLUMNS = [
+    "sale_id", "data_venda", "ano", "mes", "loja", "bairro_entrega", "canal", "tipo_cliente", "categoria",
+    "produto", "unidade", "quantidade", "custo_unitario", "preco_venda_unitario", "promocao", "perda_quebra_custo",
+    "receita_total", "custo_total", "lucro_total", "margem_lucro", "fornecedor", "forma_pagamento",
+]
+_BLANK = "regexp_matches(value, '^[ \\t\\n\\x0B\\f\\r]*$')"
+_PADDED = "regexp_matches(value, '^[ \\t\\n\\x0B\\f\\r]|[ \\t\\n\\x0B\\f\\r]$')"
+_UNPARSED = (
+    "CASE WHEN column_name = 'data_venda' THEN " + _date("value") + " IS NULL "
+    "WHEN column_name IN ('ano', 'mes') THEN " + _int("value") + " IS NULL "
+    "WHEN column_name = 'promocao' THEN " + _promo("value") + " IS NULL "
+    "WHEN column_name IN ('" + "', '".join(_NUMERIC) + "') THEN " + _num("value") + " IS NULL END"
+)
+COLUMN_PROFILE_SQL = (
+    "WITH cells AS (UNPIVOT INCLUDE NULLS (SELECT " + ", ".join(_RAW_COLUMNS) + " FROM raw_sales) "
+    "ON " + ", ".join(_RAW_COLUMNS) + " INTO NAME column_name VALUE value) "
+    "SELECT column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(value) AS BIGINT) AS n_null, "
+    f"CAST(count(*) FILTER (WHERE {_BLANK}) AS BIGINT) AS n_blank, "
+    f"CAST(count(*) FILTER (WHERE NOT {_BLANK} AND {_PADDED}) AS BIGINT) AS n_padded, "
+    "CAST(count(DISTINCT value) AS BIGINT) AS n_distinct, "
+    "CASE WHEN column_name IN ('data_venda', 'ano', 'mes', 'promocao', '" + "', '".join(_NUMERIC) + "') "
+    f"THEN CAST(count(*) FILTER (WHERE NOT {_BLANK} AND {_UNPARSED}) AS BIGINT) END AS n_unparseable "
+    "FROM cells GROUP BY column_name"
+)
+
+_LABELS = {
+    **{c: _title(c) for c in _TITLE_COLUMNS},
+    "categoria": _category("categoria"),
+    "unidade": f"upper({_clean('unidade')})",
+}
+_LABEL_ORDER = ["loja", "bairro_entrega", "canal", "tipo_cliente", "categoria", "produto", "unidade", "fornecedor",
+                "forma_pagamento"]
+SPELLING_VARIANTS_SQL = (
+    "WITH cells AS ("
+    + " UNION ALL ".join(
+        f"SELECT '{c}' AS column_name, {_LABELS[c]} AS canonical, {c} AS spelling FROM raw_sales" for c in _LABEL_ORDER
+    )
+    + "), counts AS (SELECT column_name, canonical, spelling, CAST(count(*) AS BIGINT) AS n_rows FROM cells "
+    "GROUP BY ALL) SELECT column_name, canonical, spelling, n_rows, "
+    "CAST(count(*) OVER (PARTITION BY column_name, canonical) AS BIGINT) AS n_spellings FROM counts"
+)
+
+_ROW_METRICS = METRICS_CTE.replace("FROM latest", "FROM std")
+UNREPORTED_DEFECTS_SQL = (
+    f"WITH {STANDARDIZED_SALES_CTE}, {_ROW_METRICS}, totals AS (SELECT "
+    "count(sale_id) - count(DISTINCT sale_id) AS duplicate_id_rows, "
+    "count(*) FILTER (WHERE sale_id IS NULL) AS null_id_rows, "
+    "(SELECT count(*) FROM raw_sales) - (SELECT count(*) FROM (SELECT DISTINCT * FROM raw_sales)) "
+    "AS exact_duplicate_rows, "
+    "count(*) FILTER (WHERE data_venda IS NOT NULL AND ano IS NOT NULL AND year(data_venda) <> ano) AS year_mismatch, "
+    "count(*) FILTER (WHERE data_venda IS NOT NULL AND mes IS NOT NULL AND month(data_venda) <> mes) AS month_mismatch, "
+    "count(*) FILTER (WHERE ano IS NULL OR mes IS NULL) AS missing_period, "
+    "count(*) FILTER (WHERE abs(lucro_total_in - lucro_total) > 0.01) AS profit_mismatch, "
+    "count(*) FILTER (WHERE abs(margem_lucro_in - margem_lucro) > 0.0001) AS margin_mismatch FROM metrics) "
+    "SELECT \"check\", CAST(n_rows AS BIGINT) AS n_rows FROM (UNPIVOT totals ON * INTO NAME \"check\" VALUE n_rows)"
+)
+
+LATE_ARRIVALS_SQL = (
+    f"WITH {STANDARDIZED_SALES_CTE}, d AS (SELECT source_file, landed_at, "
+    "date_diff('day', data_venda, CAST(timezone('UTC', landed_at) AS DATE)) AS delay FROM std) "
+    "SELECT source_file, max(landed_at) AS landed_at, CAST(count(*) AS BIGINT) AS linhas, "
+    "CAST(count(*) FILTER (WHERE delay IS NULL) AS BIGINT) AS linhas_sem_data, "
+    "CAST(count(*) FILTER (WHERE delay > 31) AS BIGINT) AS linhas_atrasadas, "
+    "CAST(max(delay) AS INTEGER) AS atraso_maximo_dias, "
+    "CAST(quantile_disc(delay, 0.5) AS INTEGER) AS atraso_mediano_dias FROM d GROUP BY source_file"
+)
+
+_RAW_ROW = "(" + ", ".join(_RAW_COLUMNS) + ")"
+REPEATED_SALES_SQL = _PIPELINE + (
+    f", raw_ids AS (SELECT *, {_clean('sale_id')} AS id FROM raw_sales) "
+    "SELECT g.sale_id, g.linhas, g.versoes, g.arquivos, g.primeiro_landed_at, g.ultimo_landed_at, "
+    "c.source_file AS arquivo_vencedor, c.classe AS classe_final FROM ("
+    "SELECT id AS sale_id, CAST(count(*) AS BIGINT) AS linhas, "
+    f"CAST(count(DISTINCT {_RAW_ROW}) AS BIGINT) AS versoes, "
+    "CAST(count(DISTINCT source_file) AS BIGINT) AS arquivos, min(landed_at) AS primeiro_landed_at, "
+    "max(landed_at) AS ultimo_landed_at FROM raw_ids WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1) g "
+    "LEFT JOIN classified c ON c.sale_id = g.sale_id"
+)
+
+
+def _seasonality(column: str, mean_name: str) -> str:
+    cents = f"CAST(sum({_dec(column)}) * 100 AS HUGEINT)"
+    return (
+        f"WITH monthly AS (SELECT ano, mes, {cents} AS cents FROM curated_sales {_VALID} GROUP BY ano, mes), "
+        "by_month AS (SELECT mes, count(*) AS n, sum(cents) AS s FROM monthly GROUP BY mes), "
+        "everything AS (SELECT sum(n) AS n_all, sum(s) AS s_all FROM by_month) "
+        f"SELECT mes, CAST(n AS BIGINT) AS n_periodos, CAST({_half_up_div('s', 'n * 100', 2)} AS DECIMAL(18,2)) "
+        f"AS {mean_name}, CAST({_half_up_div('s * n_all', 'n * s_all', 4)} AS DECIMAL(10,4)) AS indice "
+        "FROM by_month, everything"
+    )
+
+
+QUERIES["profile_raw"] = COLUMN_PROFILE_SQL
+QUERIES["profile_variants"] = SPELLING_VARIANTS_SQL
+QUERIES["profile_inconsistencies"] = UNREPORTED_DEFECTS_SQL
+QUERIES["late_arrival_report"] = LATE_ARRIVALS_SQL
+QUERIES["duplicate_sale_report"] = REPEATED_SALES_SQL
+QUERIES["sales_seasonality"] = _seasonality("receita_total", "receita_media")
+QUERIES["loss_seasonality"] = _seasonality("perda_quebra_custo", "perda_media")
+QUERIES["product_volume_profit_quadrant"] = (
+    "SELECT produto, volume_total, lucro_total, pr_volume, pr_lucro, CASE "
+    "WHEN pr_volume >= 0.5 AND pr_lucro >= 0.5 THEN 'estrela' WHEN pr_volume >= 0.5 THEN 'volume_alto_lucro_baixo' "
+    "WHEN pr_lucro >= 0.5 THEN 'lucro_alto_volume_baixo' ELSE 'baixo_baixo' END AS quadrante FROM ("
+    "SELECT *, CAST(percent_rank() OVER (ORDER BY volume_total) AS DOUBLE) AS pr_volume, "
+    "CAST(percent_rank() OVER (ORDER BY lucro_total) AS DOUBLE) AS pr_lucro FROM ("
+    + _group("produto", f"{_volume()} AS volume_total, {_PROFIT}")
+    + "))"
+)

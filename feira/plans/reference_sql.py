@@ -513,8 +513,8 @@ _UNPARSED = (
     "WHEN column_name IN ('" + "', '".join(_NUMERIC) + "') THEN " + _num("value") + " IS NULL END"
 )
 COLUMN_PROFILE_SQL = (
-    "WITH cells AS (UNPIVOT INCLUDE NULLS (SELECT " + ", ".join(_RAW_COLUMNS) + " FROM raw_sales) "
-    "ON " + ", ".join(_RAW_COLUMNS) + " INTO NAME column_name VALUE value) "
+    "WITH cells AS (SELECT column_name, value FROM (SELECT " + ", ".join(_RAW_COLUMNS) + " FROM raw_sales) "
+    "UNPIVOT INCLUDE NULLS (value FOR column_name IN (" + ", ".join(_RAW_COLUMNS) + "))) "
     "SELECT column_name, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(*) - count(value) AS BIGINT) AS n_null, "
     f"CAST(count(*) FILTER (WHERE {_BLANK}) AS BIGINT) AS n_blank, "
     f"CAST(count(*) FILTER (WHERE NOT {_BLANK} AND {_PADDED}) AS BIGINT) AS n_padded, "

@@ -173,3 +173,62 @@ def store_top_products(curated: DataFrame, k: int = 3) -> DataFrame:
     order = Window.partitionBy("loja").orderBy(F.col("receita_total").desc_nulls_last(), F.col("produto").asc_nulls_last())
     ranked = per_pair.withColumn("posicao", F.row_number().over(order)).where(F.col("posicao") <= k)
     return ranked.select("loja", F.col("posicao").cast("int"), "produto", "receita_total")
+
+
+def payment_method_summary(curated: DataFrame) -> DataFrame:
+    """Sales, revenue, average ticket and revenue share per payment method."""
+    agg = summarize(curated, ["forma_pagamento"], ["total_vendas", "receita_total"])
+    total = curated.select(MEASURES["receita_total"]()).scalar()
+    return agg.select(
+        "forma_pagamento",
+        "total_vendas",
+        "receita_total",
+        per_sale("receita_total", "total_vendas").alias("ticket_medio"),
+        ratio("receita_total", total).alias("participacao_receita"),
+    )
+
+
+def weekday_sales_profile(curated: DataFrame) -> DataFrame:
+    """Per store and weekday of the sale (1 = Monday): sales, revenue, selling days and revenue per day."""
+    dated = curated.where(F.col("data_venda").isNotNull()).withColumn(
+        "dia_semana", ((F.dayofweek("data_venda") + 5) % 7 + 1).cast("int")
+    )
+    agg = dated.groupBy("loja", "dia_semana").agg(
+        MEASURES["qtd_vendas"]().alias("qtd_vendas"),
+        MEASURES["receita_total"]().alias("receita_total"),
+        F.count_distinct("data_venda").alias("dias"),
+    )
+    return agg.select(
+        "loja",
+        "dia_semana",
+        "qtd_vendas",
+        "receita_total",
+        "dias",
+        per_sale("receita_total", "dias").alias("receita_media_dia"),
+    )
+
+
+def supplier_cost_trend(curated: DataFrame) -> DataFrame:
+    """Quantity-weighted unit cost per supplier, product and month, with its change on the previous month.
+
+    The change is NULL when the pair has no sales in the immediately preceding
+    calendar month; the ordered window runs over one row per month of a pair.
+    """
+    monthly = (
+        valid_period(curated)
+        .groupBy("fornecedor", "produto", "ano", "mes")
+        .agg(
+            MEASURES["custo_total"]().alias("custo_total"),
+            MEASURES["volume_total"]().alias("volume_total"),
+        )
+        .withColumn("_p", period_index())
+    )
+    unit_cost = F.try_divide(F.col("custo_total"), F.col("volume_total")).try_cast("decimal(18,4)")
+    with_cost = monthly.withColumn("custo_medio", unit_cost)
+    pair_months = Window.partitionBy("fornecedor", "produto").orderBy("_p")
+    prev = F.lag(F.struct(F.col("_p").alias("p"), F.col("custo_medio").alias("v"))).over(pair_months)
+    previous = F.when(prev["p"] == F.col("_p") - 1, prev["v"])
+    change = F.try_divide(F.col("custo_medio") - previous, previous).try_cast("decimal(10,4)")
+    return with_cost.select(
+        "fornecedor", "produto", "ano", "mes", "custo_total", "volume_total", "custo_medio", change.alias("variacao")
+    )

@@ -607,3 +607,39 @@ QUERIES["product_volume_profit_quadrant"] = (
     + _group("produto", f"{_volume()} AS volume_total, {_PROFIT}")
     + "))"
 )
+
+# --- further analyses of the curated history ----------------------------------------
+
+QUERIES["payment_method_summary"] = (
+    "SELECT forma_pagamento, total_vendas, receita_total, "
+    f"{_per_sale('receita_total', 'total_vendas')} AS ticket_medio, "
+    f"{_ratio('receita_total', 'sum(receita_total) OVER ()')} AS participacao_receita FROM ("
+    + _group("forma_pagamento", f"{_ROWS} AS total_vendas, {_REVENUE}")
+    + ")"
+)
+QUERIES["weekday_sales_profile"] = (
+    "SELECT loja, dia_semana, qtd_vendas, receita_total, dias, "
+    f"{_per_sale('receita_total', 'dias')} AS receita_media_dia FROM ("
+    "SELECT loja, CAST(isodow(data_venda) AS INTEGER) AS dia_semana, CAST(count(*) AS BIGINT) AS qtd_vendas, "
+    f"{_REVENUE}, CAST(count(DISTINCT data_venda) AS BIGINT) AS dias FROM curated_sales "
+    "WHERE data_venda IS NOT NULL GROUP BY 1, 2)"
+)
+
+
+def _scaled_div(num_units: str, den_units: str, scale: int) -> str:
+    return f"CAST({_half_up_div(num_units, den_units, scale)} AS DECIMAL(18,{scale}))"
+
+
+QUERIES["supplier_cost_trend"] = (
+    "WITH m AS (SELECT fornecedor, produto, ano, mes, ano * 12 + mes - 1 AS p, "
+    f"{_money('custo_total')} AS custo_total, {_volume()} AS volume_total "
+    f"FROM curated_sales {_VALID} GROUP BY fornecedor, produto, ano, mes), "
+    "c AS (SELECT *, CASE WHEN volume_total = 0 THEN NULL ELSE "
+    + _scaled_div("CAST(custo_total * 100 AS HUGEINT) * 1000", "CAST(volume_total * 1000 AS HUGEINT) * 100", 4)
+    + " END AS custo_medio FROM m), "
+    "w AS (SELECT *, CASE WHEN lag(p) OVER (PARTITION BY fornecedor, produto ORDER BY p) = p - 1 "
+    "THEN lag(custo_medio) OVER (PARTITION BY fornecedor, produto ORDER BY p) END AS anterior FROM c) "
+    "SELECT fornecedor, produto, ano, mes, custo_total, volume_total, custo_medio, "
+    f"CAST({_half_up_div('CAST((custo_medio - anterior) * 10000 AS HUGEINT)', 'CAST(anterior * 10000 AS HUGEINT)', 4)} "
+    "AS DECIMAL(10,4)) AS variacao FROM w"
+)

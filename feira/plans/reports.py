@@ -290,3 +290,18 @@ def resolve_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     from feira.operators.variants import resolve_name_variants as resolve
 
     return resolve(read_curated_sales(spark, data_dir))
+
+
+def payment_method_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, revenue, ticket and revenue share per payment method."""
+    return ins.payment_method_summary(read_curated_sales(spark, data_dir))
+
+
+def weekday_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales and revenue per store and weekday, with revenue per selling day."""
+    return ins.weekday_sales_profile(read_curated_sales(spark, data_dir))
+
+
+def supplier_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly quantity-weighted unit cost per supplier and product, with its monthly change."""
+    return ins.supplier_cost_trend(read_curated_sales(spark, data_dir))

@@ -46,6 +46,9 @@ from feira.operators.rules import classify, critical_rules
 from feira.operators.standardize import dedup_keys, standardize_rest
 from feira.schemas import MONEY, RAW_SALES
 
+# Hash buckets of the decision table. A micro-batch rewrites the buckets its
+# sales fall in, so the count should grow with the number of sales kept (at
+# large scale, thousands). It is fixed for the life of a state folder.
 BUCKETS = 64
 LATE_AFTER_DAYS = 31
 
@@ -86,7 +89,7 @@ def bucket_of(sale_id: Column, buckets: int = BUCKETS) -> Column:
     return F.coalesce(F.pmod(F.xxhash64(sale_id), F.lit(buckets)), F.lit(-1)).cast("int")
 
 
-def decide(keyed_versions: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+def decide(keyed_versions: DataFrame, late_after_days: int = LATE_AFTER_DAYS, buckets: int = BUCKETS) -> DataFrame:
     """Decision rows for surviving versions (output of `dedup_keys` + `keep_latest`)."""
     classified = classify(recompute_metrics(standardize_rest(keyed_versions)))
     late = F.date_diff(utc_date(F.col("landed_at")), F.col("data_venda")) > late_after_days
@@ -94,7 +97,7 @@ def decide(keyed_versions: DataFrame, late_after_days: int = LATE_AFTER_DAYS) ->
         *[c for c in DECISION_COLUMNS if c not in ("mes_venda", "atrasada")],
         F.trunc("data_venda", "month").alias("mes_venda"),
         F.coalesce(late, F.lit(False)).alias("atrasada"),
-    ).withColumn("bucket", bucket_of(F.col("sale_id")))
+    ).withColumn("bucket", bucket_of(F.col("sale_id"), buckets))
 
 
 def _order_key(prefix: str = "") -> Column:
@@ -154,9 +157,10 @@ def file_quality_counts(rows: DataFrame) -> DataFrame:
 class CurationBatch:
     """Applies one micro-batch of landed rows to the curation tables."""
 
-    def __init__(self, paths: StreamPaths, late_after_days: int = LATE_AFTER_DAYS):
+    def __init__(self, paths: StreamPaths, late_after_days: int = LATE_AFTER_DAYS, buckets: int = BUCKETS):
         self.paths = paths
         self.late_after_days = late_after_days
+        self.buckets = buckets
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         spark = rows.sparkSession
@@ -182,7 +186,7 @@ class CurationBatch:
         loaded = _read_or_empty(spark, self.paths.table("loaded_files"), "source_file string, batch_id bigint")
         earlier = loaded.where(F.col("batch_id") < batch_id).select("source_file").distinct()
         fresh = rows.join(earlier, "source_file", "left_anti")
-        candidates = decide(keep_latest(dedup_keys(fresh)), self.late_after_days)
+        candidates = decide(keep_latest(dedup_keys(fresh)), self.late_after_days, self.buckets)
         current = _read_or_empty(spark, self.paths.table("decisions"), DECISION_SCHEMA)
         touched = candidates.select(F.col("bucket").alias("_b"), F.col("sale_id").alias("_s"))
         previous = current.join(
@@ -311,6 +315,7 @@ def start_curation_stream(
     files_per_batch: int = 1,
     available_now: bool = True,
     late_after_days: int = LATE_AFTER_DAYS,
+    buckets: int = BUCKETS,
 ) -> StreamingQuery:
     """Start curating the export files under `landing` into the tables under `paths.state`.
 
@@ -328,7 +333,7 @@ def start_curation_stream(
         .select(*RAW_SALES.fieldNames())
     )
     writer = (
-        stream.writeStream.foreachBatch(CurationBatch(paths, late_after_days))
+        stream.writeStream.foreachBatch(CurationBatch(paths, late_after_days, buckets))
         .option("checkpointLocation", paths.checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")

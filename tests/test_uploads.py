@@ -59,3 +59,28 @@ def test_crlf_needs_every_line(spark):
     files = {"h.csv": [EXPECTED_HEADER + "\r", GOOD + "\r", GOOD]}
     check = validate_files(lines(spark, files)).collect()[0]
     assert (check.crlf, check.good_rows) == (False, 2)
+
+
+def test_round_trip_of_quoted_fields(spark):
+    import random
+
+    from feira.schemas import RAW_BUSINESS_COLUMNS
+
+    rng = random.Random(11)
+    # Made-up field values for the test, with separators, quotes, padding and accents.
+    pieces = ["Banana", "maçã", ";", '"', " ", "R$ 4,99", "a;b", 'x"y', "Ç", "\t", "%", "-"]
+    rows, lines_out = [], [EXPECTED_HEADER]
+    for _ in range(200):
+        row = []
+        for _ in RAW_BUSINESS_COLUMNS:
+            value = "".join(rng.choice(pieces) for _ in range(rng.randint(0, 3)))
+            row.append(value)
+        rows.append(tuple(v if v != "" else None for v in row))
+        fields = []
+        for v in row:
+            needs = ";" in v or '"' in v or rng.random() < 0.2
+            fields.append('"' + v.replace('"', '""') + '"' if needs else v)
+        lines_out.append(";".join(fields))
+    parsed = parse_lines(lines(spark, {"rt.csv": lines_out})).rows
+    got = [tuple(r[c] for c in RAW_BUSINESS_COLUMNS) for r in parsed.orderBy("line_no").collect()]
+    assert got == rows

@@ -55,7 +55,3 @@ def count_ratio(num: str | Column, den: str | Column) -> Column:
 def per_sale(amount: str | Column, count: str | Column) -> Column:
     """Money per sale (average ticket), half-up to 2 places; NULL when count is 0."""
     return F.try_divide(col(amount).cast(MONEY), col(count).cast(COUNT)).try_cast(MONEY)
-
-
-def count_if(cond: Column) -> Column:
-    return F.count_if(cond)

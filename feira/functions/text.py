@@ -50,11 +50,6 @@ def fold_accents(c: Column) -> Column:
     return F.translate(c, ACCENTED_UPPER, ACCENT_BASE)
 
 
-def match_key(c: Column) -> Column:
-    """Clean text, upper case, accents folded: the key used to recognise tokens."""
-    return fold_accents(upper_text(c))
-
-
 def clean_category(c: Column) -> Column:
     """Map category spellings onto the three produce families, else title case."""
     return category_of_clean(clean_text(c))

@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-
 def latest_attempts(load_log: DataFrame) -> DataFrame:
     """One row per (file, attempt): the finished row if there is one, else the running row."""
     order = Window.partitionBy("source_file", "attempt").orderBy(

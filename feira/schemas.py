@@ -7,7 +7,6 @@ the data contract shared with the dashboards; functions and modules use English.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType,
     BooleanType,
     DateType,
     DecimalType,
@@ -190,20 +189,6 @@ LOAD_RUNS = StructType(
     ]
 )
 
-# Parsed upload rows: lineage plus the 22 business columns as text.
-UPLOADED_SALES = StructType(
-    [StructField("source_file", StringType()), StructField("line_no", LongType())]
-    + [StructField(c, StringType()) for c in RAW_BUSINESS_COLUMNS]
-)
-
-CHANGE_PREVIEW = StructType(
-    [
-        StructField("sale_id", StringType()),
-        StructField("changed_columns", ArrayType(StringType())),
-        StructField("n_changed", IntegerType()),
-    ]
-)
-
 MONEY = DecimalType(18, 2)
 RATIO = DecimalType(10, 4)
 VOLUME = DecimalType(18, 3)

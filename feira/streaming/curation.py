@@ -32,7 +32,6 @@ state is the `decisions` table.
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -379,7 +378,3 @@ def file_quality(spark: SparkSession, paths: StreamPaths) -> DataFrame:
         *[F.sum(c).cast("bigint").alias(c) for c in
           ["linhas", "sem_id", "data_invalida", "quantidade_invalida", "custo_invalido", "preco_invalido"]],
     )
-
-
-def utc_now() -> datetime:
-    return datetime.now(timezone.utc)

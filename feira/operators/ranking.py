@@ -5,7 +5,8 @@ helpers instead range-partition the rows on the ranking key (equal keys always
 land in the same partition), number rows inside each sorted partition, and add
 the row counts (and running totals) of all earlier partitions. The only data
 that crosses partitions is one row per partition, broadcast with a size bound
-equal to the partition count. The window that gives tied rows one rank is
+equal to the partition count. The numbered rows are checkpointed once, so both
+uses see the same partitioning. The window that gives tied rows one rank is
 partitioned by the ranking key, which the range partitioning already satisfies,
 so it adds no shuffle.
 """
@@ -44,6 +45,10 @@ def global_positions(
     ).withColumn("_local", F.col("_id") - F.shiftleft(F.col("_part").cast("long"), 33) + 1)
     if running is not None:
         tagged = tagged.withColumn("_value", running)
+    # Materialise the tagged rows once in the checkpoint folder: the partition
+    # counts and the rows must come from the same range partitioning, which a
+    # second evaluation (with freshly sampled bounds) would not guarantee.
+    tagged = tagged.checkpoint()
     sums = [F.sum("_value").alias("_part_sum")] if running is not None else []
     per_part = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), *sums)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)

@@ -67,7 +67,8 @@ def test_period_scan_pushes_filters_on_flat_files(spark, tiny, capsys):
 
 def test_whole_table_ranking_avoids_single_partition_windows(spark, tiny, capsys):
     plan = plan_text(reports.product_abc_curve(spark, tiny), capsys, "simple")
-    assert "rangepartitioning(receita_total" in plan
+    assert "Scan ExistingRDD" in plan
+    assert "Exchange hashpartitioning(receita_total" not in plan
 
 
 def test_classification_does_not_depend_on_session_ansi_mode(spark, tiny):

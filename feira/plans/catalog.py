@@ -28,25 +28,34 @@ GOLD_VIEWS = [
 ]
 
 
-def register_table(spark: SparkSession, name: str, path: str) -> None:
-    """(Re)register `name` as an external Parquet table over `path` in the session catalog."""
-    spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    spark.catalog.createTable(name, path=path, source="parquet")
-    if any(c.isPartition for c in spark.catalog.listColumns(name)):
-        spark.catalog.recoverPartitions(name)
+def qualified(name: str, database: str = "default") -> str:
+    """Catalog-qualified name, which a temporary view of the same name cannot shadow."""
+    return f"spark_catalog.{database}.{name}"
+
+
+def register_table(spark: SparkSession, name: str, path: str, database: str = "default") -> str:
+    """(Re)register `name` as an external Parquet table over `path`; returns its qualified name.
+
+    Dropping an external table removes only its catalog entry, never its files.
+    """
+    full = qualified(name, database)
+    spark.sql(f"DROP TABLE IF EXISTS {full}")
+    spark.catalog.createTable(full, path=path, source="parquet")
+    if any(c.isPartition for c in spark.catalog.listColumns(full)):
+        spark.catalog.recoverPartitions(full)
+    return full
 
 
 def register_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Register the raw, curated, upload and load-log tables; one row per table with its size."""
-    for name in PROJECT_TABLES:
-        register_table(spark, name, table_path(data_dir, name))
+    registered = {name: register_table(spark, name, table_path(data_dir, name)) for name in PROJECT_TABLES}
     rows = [
-        spark.table(name).agg(F.count(F.lit(1)).alias("row_count")).select(
+        spark.table(full).agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(name).alias("table_name"),
             "row_count",
-            F.lit(len(spark.table(name).columns)).cast("int").alias("column_count"),
+            F.lit(len(spark.table(full).columns)).cast("int").alias("column_count"),
         )
-        for name in PROJECT_TABLES
+        for name, full in registered.items()
     ]
     return reduce(DataFrame.unionByName, rows)
 

@@ -13,9 +13,9 @@ def test_partitioned_table_shows_all_rows_after_registration(spark, scratch):
     path = f"{scratch}/history"
     write_partitioned(clean_batch(raw_rows(spark, {"sale_id": "A", "mes": "3"}, {"sale_id": "B", "mes": "4"},
                                            {"sale_id": "C", "mes": None})), path)
-    catalog.register_table(spark, "test_curated_history", path)
-    assert spark.table("test_curated_history").count() == 3
-    partition_columns = {c.name for c in spark.catalog.listColumns("test_curated_history") if c.isPartition}
+    full = catalog.register_table(spark, "test_curated_history", path)
+    assert spark.table(full).count() == 3
+    partition_columns = {c.name for c in spark.catalog.listColumns(full) if c.isPartition}
     assert partition_columns == {"ano", "mes"}
     catalog.register_table(spark, "test_curated_history", path)
     assert spark.sql("SELECT count(*) AS n FROM test_curated_history WHERE mes = 3").first().n == 1
@@ -34,3 +34,11 @@ def test_gold_views_are_replaceable_and_lazy(spark, tiny):
     assert first == second and set(first) == set(catalog.GOLD_VIEWS)
     views = {t.name: t.isTemporary for t in spark.catalog.listTables() if t.name in catalog.GOLD_VIEWS}
     assert views == {name: True for name in catalog.GOLD_VIEWS}
+
+
+def test_registration_leaves_a_temporary_view_of_the_same_name_alone(spark, tiny):
+    spark.range(3).createOrReplaceTempView("load_runs")
+    rows = {r.table_name: r.row_count for r in catalog.register_catalog_tables(spark, tiny).collect()}
+    assert spark.table("load_runs").count() == 3
+    assert rows["load_runs"] == spark.read.parquet(f"{tiny}/load_runs.parquet").count()
+    spark.catalog.dropTempView("load_runs")

@@ -40,6 +40,16 @@ DEFAULT_RUN_AT = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 CLASSIFY_COLUMNS = ["sale_id", "classe", "motivo_rejeicao", *ALERT_FLAGS]
 
+# Columns the routes and the report read from the staged classification.
+STAGED_COLUMNS = list(
+    dict.fromkeys(
+        [c for c in CURATED_SALES.fieldNames() if c not in ("processed_at", "run_id")]
+        + ALERT_FLAGS
+        + [c for c in REJECTED_SALES.fieldNames() if c not in ("processed_at", "run_id")]
+        + ["classe"]
+    )
+)
+
 
 def classified_sales(raw: DataFrame, with_landing: bool = True) -> DataFrame:
     """Latest version of each sale, standardised, recomputed and classified."""
@@ -159,7 +169,7 @@ def curate(
     paths = output_tables(output_dir)
     staging = new_scratch(spark, "classified")
     try:
-        classified_sales(raw, with_landing).write.parquet(staging)
+        classified_sales(raw, with_landing).select(*STAGED_COLUMNS, *extra).write.parquet(staging)
         staged = spark.read.parquet(staging)
         write_partitioned(route_clean(staged, stamp, extra), paths["clean"])
         write_partitioned(route_flagged(staged, stamp, extra), paths["flagged"])

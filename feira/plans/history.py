@@ -56,10 +56,19 @@ def upsert_curated(spark: SparkSession, batch: DataFrame, history_path: str) ->
     Touched partitions are those of the batch rows and those of the history
     rows they replace (a correction may move a sale to another month). Each is
     rewritten as its kept history rows plus its batch rows; rerunning the same
-    batch rewrites the same content.
+    batch rewrites the same content. The batch is staged once first, since it
+    feeds several branches of the merge.
     """
+    staged_batch = new_scratch(spark, "batch")
+    try:
+        batch.select(*CURATED_COLUMNS).write.parquet(staged_batch)
+        _merge(spark, spark.read.schema(CURATED_SALES).parquet(staged_batch), history_path)
+    finally:
+        remove_own_folder(spark, staged_batch)
+
+
+def _merge(spark: SparkSession, batch: DataFrame, history_path: str) -> None:
     history = read_curated_history(spark, history_path)
-    batch = batch.select(*CURATED_COLUMNS)
     replaced = history.join(batch.select("sale_id"), "sale_id", "left_semi")
     touched = (
         _partition_keys(batch)

@@ -23,8 +23,9 @@ def spread(df: DataFrame) -> DataFrame:
     A file that cannot be split (one Parquet row group, one compressed CSV)
     would otherwise run all its row-level parsing in a single task. Large
     inputs have far more splits than cores and are left untouched, so this
-    never adds a shuffle at scale. Jobs that shuffle before their heavy work
-    (the dedup) do not need it: they parallelise after the exchange.
+    never adds a shuffle at scale. Measured on a single-row-group input, the
+    spreading shuffle costs less than running the key parsing and the
+    pre-shuffle sort of the dedup in one task.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < cores:
@@ -38,7 +39,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_raw_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "raw_sales")
+    """Raw landed rows, spread over the cores when the files give fewer splits than cores."""
+    return spread(read_table(spark, data_dir, "raw_sales"))
 
 
 def read_curated_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Parse manually uploaded CSV files that arrive as one row per physical line.
 
 A file is accepted only when its header is exactly the 22-column export
-contract; its data lines are then split on ';' outside double quotes, with CSV
+layout; its data lines are then split on ';' outside double quotes, with CSV
 quote rules. Lines with any other field count are quarantined, never guessed
 at. All of it runs as native string and array expressions; the only shuffle is
 the join of each line with its file's header verdict (one row per file).

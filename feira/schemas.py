@@ -1,4 +1,4 @@
-"""Column contracts of every dataset the library reads or writes.
+"""Declared columns of every dataset the library reads or writes.
 
 Column names keep the Portuguese names of the shop's ERP export, because they are
 the data contract shared with the dashboards; functions and modules use English.

@@ -56,7 +56,7 @@ def read_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: StructType = CURATED_SALES) -> DataFrame:
-    """Read a table written partitioned by `ano`, `mes`, in its contract column order.
+    """Read a table written partitioned by `ano`, `mes`, in its declared column order.
 
     Partition columns come back at the end of a Parquet read and the NULL
     partition comes back as NULL; the final select restores the declared order.

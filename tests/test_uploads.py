@@ -1,4 +1,4 @@
-"""Parsing uploaded CSV lines: header contract, quoting, malformed lines and file checks."""
+"""Parsing uploaded CSV lines: header check, quoting, malformed lines and file checks."""
 
 from __future__ import annotations
 

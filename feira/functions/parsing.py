@@ -19,8 +19,10 @@ PROMO_FALSE = ["0", "FALSE", "NAO", "N"]
 
 # Shapes accepted for the sale date; `\z` anchors at the very end of the text.
 BR_DATE = r"^\d{2}/\d{2}/\d{4}\z"
-# yyyy, yyyy-M or yyyy-M-d, optionally followed by 'T' or a space and anything.
-LOOSE_DATE = r"^(\d{4}(?:-\d{1,2}){0,2})(?:[T ].*)?\z"
+# yyyy, yyyy-M, yyyy-M-d, or yyyy-M-d followed by 'T' or a space and anything.
+LOOSE_DATE = r"(?s)^\d{4}(?:-\d{1,2}(?:-\d{1,2}(?:[T ].*)?)?)?\z"
+# The date part at the start of a loose date.
+DATE_PART = r"^(\d{4}(?:-\d{1,2}){0,2})"
 LENIENT_INT = r"^([+-]?\d+)(?:\.\d+)?\z"
 
 
@@ -56,12 +58,12 @@ def parse_clean_sale_date(t: Column) -> Column:
     A valid ``yyyy-MM-dd`` is also a loose ``yyyy-M-d``, so one loose parse
     covers both ISO cases.
     """
-    part = F.regexp_extract(t, LOOSE_DATE, 1)
+    part = F.regexp_extract(t, DATE_PART, 1)
     dashes = F.length(part) - F.length(F.replace(part, F.lit("-"), F.lit("")))
     completed = F.concat(part, F.when(dashes == 0, F.lit("-1-1")).when(dashes == 1, F.lit("-1")).otherwise(F.lit("")))
     return F.coalesce(
         F.when(t.rlike(BR_DATE), F.try_to_date(t, "dd/MM/yyyy")),
-        F.when(part != "", F.try_to_date(completed, "yyyy-M-d")),
+        F.when(t.rlike(LOOSE_DATE), F.try_to_date(completed, "yyyy-M-d")),
     )
 
 

@@ -91,3 +91,8 @@ def test_parsers_do_not_depend_on_ansi_mode(spark):
         assert results[0] == results[1]
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+@pytest.mark.parametrize("text", ["2025T", "2025-03 x", "2025 extra", "2025-3T10"])
+def test_suffix_only_after_a_full_date(spark, text):
+    assert apply(spark, parse_sale_date, [text]) == [None]

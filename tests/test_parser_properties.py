@@ -88,3 +88,36 @@ def test_sale_dates(spark, values):
     got = run(spark, lambda c: parse_sale_date(c).cast("string"), values)
     expected = [e if e is YEAR_ZERO or e is None else e.isoformat() for e in (expected_date(v) for v in values)]
     assert [g for g, e in zip(got, expected) if e is not YEAR_ZERO] == [e for e in expected if e is not YEAR_ZERO]
+
+
+TEXT = st.text(alphabet=" \t\r\nabcÁãÇç -1S0NãoSIMnY ", max_size=10)
+FOLD = str.maketrans("ÁÀÂÃÄÉÈÊËÍÌÎÏÓÒÔÕÖÚÙÛÜÇ", "AAAAAEEEEIIIIOOOOOUUUUC")
+
+
+def expected_clean(text):
+    if text is None:
+        return None
+    stripped = text.strip(" ")
+    return None if stripped == "" else re.sub(r"[ \t\n\x0b\f\r]+", " ", stripped)
+
+
+def expected_promo(text):
+    t = expected_clean(text)
+    if t is None:
+        return 0
+    key = t.upper().translate(FOLD)
+    if key in ("1", "TRUE", "SIM", "S", "YES", "Y"):
+        return 1
+    if key in ("0", "FALSE", "NAO", "N"):
+        return 0
+    return expected_int(t)
+
+
+@settings(max_examples=5, deadline=None)
+@given(st.lists(st.one_of(st.none(), TEXT), min_size=50, max_size=120))
+def test_clean_text_and_promo_flag(spark, values):
+    from feira.functions.parsing import parse_promo_flag
+    from feira.functions.text import clean_text
+
+    assert run(spark, clean_text, values) == [expected_clean(v) for v in values]
+    assert run(spark, parse_promo_flag, values) == [expected_promo(v) for v in values]

@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -42,6 +42,17 @@ def new_scratch(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/feira-scratch/{purpose}-{uuid.uuid4().hex}"
 
 
+def staged(df: DataFrame, purpose: str) -> DataFrame:
+    """Write `df` to a new folder of the shared work area and read it back.
+
+    Cuts the plan at this point: later steps read the rows instead of computing
+    them again, and a lost executor does not lose them.
+    """
+    path = new_scratch(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder this process created in the same run (never a caller's path)."""
     jvm = spark.sparkContext._jvm

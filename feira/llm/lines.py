@@ -5,8 +5,8 @@ line that may have k edits is cut into k + 1 segments; of any line within k
 edits, at least one segment stays whole. Each line therefore looks up its own
 substrings of the right length, near the right place, among the segments of
 lines that are as long or up to k characters shorter. Only pairs that share a
-segment are compared, after a quick comparison of letter counts, with a banded
-edit distance that keeps each diagonal of the band in one bit.
+segment and have similar letter counts are compared, with Spark's edit distance,
+which with a threshold computes only a narrow band.
 
 Everything here is built-in column functions and joins.
 """
@@ -23,7 +23,7 @@ MIN_CHARS = 20
 CHARS_PER_EDIT = 30
 MAX_EDITS = 2
 MAX_COPIES = 6
-FREQUENT_LETTERS = "enaitrsohd"
+FREQUENT_LETTERS = "enaitrso"
 
 
 def edits_allowed(length: Column) -> Column:
@@ -32,7 +32,7 @@ def edits_allowed(length: Column) -> Column:
 
 
 def _looked_up(lines: DataFrame, name: str, most_shorter: int) -> DataFrame:
-    """(segment, name): hashes of the substrings of each line that can be a segment of a similar line.
+    """(segment, name, letters): hashes of the substrings of each line that can be a segment of a similar line.
 
     Looks at lines of the same length and of up to `most_shorter` characters less.
     With 0, these are the line's own segments.
@@ -45,7 +45,13 @@ def _looked_up(lines: DataFrame, name: str, most_shorter: int) -> DataFrame:
                 low, high = max(-i, shorter - (edits - i)), min(i, shorter + (edits - i))
                 shifts = range(low, high + 1) if most_shorter else [0]
                 places += [F.struct(*[F.lit(x) for x in (edits, shorter, i, shift)]) for shift in shifts]
-    rows = lines.select("line", "length", F.col("hash").alias(name), F.inline(F.array(*places)).alias("edits", "shorter", "i", "shift"))
+    rows = lines.select(
+        "line",
+        "length",
+        F.col("letters").alias(f"letters_{name}"),
+        F.col("hash").alias(name),
+        F.inline(F.array(*places)).alias("edits", "shorter", "i", "shift"),
+    )
     rows = rows.withColumn("length", F.col("length") - F.col("shorter"))
     rows = rows.where(edits_allowed(F.col("length")) == F.col("edits"))
     # A line is cut into edits + 1 segments; the last ones are a character longer if it does not divide evenly.
@@ -57,75 +63,47 @@ def _looked_up(lines: DataFrame, name: str, most_shorter: int) -> DataFrame:
     rows = rows.withColumns({"start": start, "size": size}).where(
         (F.col("start") >= 0) & (F.col("start") + F.col("size") <= F.col("length") + F.col("shorter"))
     )
-    return rows.select(F.xxhash64("length", "i", F.substring("line", F.col("start") + 1, F.col("size"))).alias("segment"), name)
+    return rows.select(F.xxhash64("length", "i", F.substring("line", F.col("start") + 1, F.col("size"))).alias("segment"), name, f"letters_{name}")
 
 
-def similar_letters(a: Column, b: Column) -> Column:
-    """False if letter counts alone show that more than MAX_EDITS edits are needed."""
+def letter_counts(line: Column) -> Column:
+    """How often each of the FREQUENT_LETTERS occurs, up to 255, packed into one bigint."""
+    counts = [F.char_length(line) - F.char_length(F.replace(line, F.lit(x), F.lit(""))) for x in FREQUENT_LETTERS]
+    return sum((F.shiftleft(F.least(c, F.lit(255)).cast("bigint"), 8 * i) for i, c in enumerate(counts)), F.lit(0))
+
 
-    def count(line: Column, letter: str) -> Column:
-        return F.char_length(line) - F.char_length(F.translate(line, letter, ""))
+def similar_letters(a: Column, b: Column) -> Column:
+    """False if packed letter counts alone show that more than MAX_EDITS edits are needed."""
 
-    return sum((F.abs(count(a, x) - count(b, x)) for x in FREQUENT_LETTERS), F.lit(0)) <= 2 * MAX_EDITS
+    def count(packed: Column, i: int) -> Column:
+        return F.shiftrightunsigned(packed, 8 * i).bitwiseAND(F.lit(255))
 
+    return sum((F.abs(count(a, i) - count(b, i)) for i in range(len(FREQUENT_LETTERS))), F.lit(0)) <= 2 * MAX_EDITS
 
-def within_edits(a: Column, b: Column, edits: int) -> Column:
-    """Whether two strings are within `edits` insertions, deletions and substitutions.
 
-    For each number of errors a small integer holds the band of diagonals: bit d
-    is set if the first j + d - `edits` characters of `b` match the first j of `a`.
-    """
-    width = 2 * edits + 1
-    band = (1 << width) - 1
-    left, right = F.split(a, ""), F.split(b, "")
-
-    def step(state: Column, j: Column) -> Column:
-        equal = sum(
-            (
-                F.when(F.try_element_at(right, F.nullif(F.greatest(j + d - edits, F.lit(0)), F.lit(0))) == left[j - 1], 1 << d).otherwise(0)
-                for d in range(width)
-            ),
-            F.lit(0),
-        )
-        rows, before = [], None
-        for e in range(edits + 1):
-            row = state[f"e{e}"].bitwiseAND(equal)
-            if before is not None:
-                last = state[f"e{e - 1}"]
-                row = row.bitwiseOR(last).bitwiseOR(F.shiftright(last, 1)).bitwiseOR(F.shiftleft(before, 1)).bitwiseAND(band)
-            rows.append(row)
-            before = row
-        return F.struct(*[r.alias(f"e{e}") for e, r in enumerate(rows)])
-
-    # Before the first character, d errors reach d characters into `b`.
-    start = F.struct(*[F.lit(((1 << (e + 1)) - 1) << edits).alias(f"e{e}") for e in range(edits + 1)])
-    steps = F.when(F.char_length(a) > 0, F.sequence(F.lit(1), F.char_length(a))).otherwise(F.array().cast("array<int>"))
-    final = F.aggregate(steps, start, step, lambda s: s[f"e{edits}"])
-    diagonal = F.char_length(b) - F.char_length(a) + edits
-    return diagonal.between(0, width - 1) & (final.bitwiseAND(F.pow(F.lit(2), diagonal).cast("int")) > 0)
-
-
-def similar_lines(lines: DataFrame) -> DataFrame:
+def similar_lines(all_lines: DataFrame) -> DataFrame:
     """Links (a, b) between the hashes of different lines within the allowed edits.
 
-    `lines` has one row for each distinct line: its hash and its text.
+    `all_lines` has hash and line; lines may repeat.
     """
+    lines = all_lines.dropDuplicates(["hash"])
     long_lines = lines.withColumn("length", F.char_length("line")).where(F.col("length") >= CHARS_PER_EDIT)
-    index, lookup = _looked_up(long_lines, "a", 0), _looked_up(long_lines, "b", MAX_EDITS)
-    pairs = (
-        lookup.join(index, "segment")
-        .where("a <> b")
-        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-        .distinct()
-    )
-    texts = long_lines.select(F.col("hash").alias("a"), F.col("line").alias("line_a"))
-    compared = pairs.join(texts, "a").join(texts.withColumnsRenamed({"a": "b", "line_a": "line_b"}), "b")
+    counted = long_lines.withColumn("letters", letter_counts(F.col("line")))
+    index, lookup = _looked_up(counted, "a", 0), _looked_up(counted, "b", MAX_EDITS)
+    same_segment = (lookup["segment"] == index["segment"]) & (F.col("a") != F.col("b"))
+    pairs = lookup.join(index, same_segment & similar_letters(F.col("letters_a"), F.col("letters_b")))
+    pairs = staged(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
+
+    # Few lines are in a pair, so only their texts are gathered.
+    needed = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
+    texts = all_lines.join(needed, "hash", "left_semi").groupBy("hash").agg(F.min("line").alias("line"))
+    compared = pairs.join(texts.withColumnsRenamed({"hash": "a", "line": "line_a"}), "a")
+    compared = compared.join(texts.withColumnsRenamed({"hash": "b", "line": "line_b"}), "b")
     shorter = F.least(F.char_length("line_a"), F.char_length("line_b"))
-    compared = compared.where(similar_letters(F.col("line_a"), F.col("line_b")))
-    close = F.lit(False)
+    distance = F.lit(-1)
     for edits in range(1, MAX_EDITS + 1):
-        close = F.when(edits_allowed(shorter) == edits, within_edits(F.col("line_a"), F.col("line_b"), edits)).otherwise(close)
-    return compared.where(close).select("a", "b")
+        distance = F.when(edits_allowed(shorter) == edits, F.levenshtein("line_a", "line_b", edits)).otherwise(distance)
+    return compared.where(distance >= 0).select("a", "b")
 
 
 def remove_repeated_lines(
@@ -149,7 +127,7 @@ def remove_repeated_lines(
     lines = lines.withColumn("hash", F.xxhash64("line"))
     places = lines.select("hash", F.struct("id", "line_no", "_key").alias("place"))
 
-    links = staged(similar_lines(lines.select("hash", "line").dropDuplicates(["hash"])), "line-links")
+    links = staged(similar_lines(lines.select("hash", "line")), "line-links")
     groups = connected_components(links).withColumnRenamed("node", "hash")
     counted = places.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
     counted = counted.join(groups, "hash", "left").withColumn("component", F.coalesce("component", "hash"))

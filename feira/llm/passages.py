@@ -110,6 +110,7 @@ def _candidates(window_words: int, length: int):
 
 
 def _with_ruled_out(texts: DataFrame, ruled_out: DataFrame | None) -> DataFrame:
+    """Adds each document's ruled-out windows. All callers keep all columns, so Spark shuffles the texts once."""
     if ruled_out is None:
         return texts
     by_document = ruled_out.groupBy("doc_key").agg(F.collect_list(F.struct("start", "windows")).alias("ruled_out"))
@@ -130,7 +131,7 @@ def remove_repeated_passages(
     texts = source.withColumn("doc_key", F.xxhash64("id", "text"))
     ruled_out = None
     for length in level_lengths(window_words):
-        candidates = _with_ruled_out(texts, ruled_out).drop("id").mapInArrow(_candidates(window_words, length), CANDIDATE)
+        candidates = _with_ruled_out(texts, ruled_out).mapInArrow(_candidates(window_words, length), CANDIDATE)
         single = (
             candidates.groupBy("hash")
             .agg(

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feira.llm.words import covered, window_hashes, word_hashes
+from feira.sources.workspace import staged
 
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
@@ -110,6 +111,7 @@ def language_references(docs: DataFrame, lang_column: str = "lang", text_column:
     counts = counts.groupBy("lang", "word", "class").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang", F.col("class").isNull()).orderBy(F.desc("n"), "word", "class")
     top = counts.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= max(COMMON_WORDS, N_CLASSES))
+    top = staged(top, "language-words")
     # The largest languages by text, so that what is collected has a fixed bound.
     kept = top.where("class is not null").groupBy("lang").agg(F.sum("n").alias("size"))
     kept = kept.orderBy(F.desc("size"), "lang").limit(MAX_LANGUAGES).select("lang")

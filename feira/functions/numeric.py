@@ -15,7 +15,7 @@ from pyspark.sql.types import DecimalType
 from feira.schemas import MONEY, RATIO, VOLUME
 
 # Row-level decimal types used before summing.
-ROW_MONEY = DecimalType(18, 2)
+ROW_MONEY = DecimalType(28, 2)
 ROW_MARGIN = DecimalType(18, 4)
 ROW_QUANTITY = DecimalType(24, 6)
 COUNT = DecimalType(20, 0)
@@ -26,8 +26,13 @@ def col(c: str | Column) -> Column:
 
 
 def money_sum(c: str | Column) -> Column:
-    """Exact sum of a money column read as 2-place decimals, as decimal(18,2)."""
-    return F.sum(col(c).cast(ROW_MONEY)).cast(MONEY)
+    """Exact sum of a money column read as 2-place decimals, as decimal(18,2).
+
+    NULL if the total, or a single mistyped amount, is too large for the type: the
+    group stays visible and the report does not stop.
+    """
+    exact = col(c).try_cast(ROW_MONEY)
+    return F.when(F.count(exact) == F.count(col(c)), F.sum(exact)).try_cast(MONEY)
 
 
 def volume_sum(c: str | Column) -> Column:

@@ -48,7 +48,7 @@ def valid_period(df: DataFrame) -> DataFrame:
 
 def period_index(year: str = "ano", month: str = "mes") -> Column:
     """Months since year 0, so consecutive calendar months differ by one."""
-    return F.col(year) * 12 + F.col(month) - 1
+    return F.col(year).cast("bigint") * 12 + F.col(month) - 1
 
 
 # Executive dashboard -------------------------------------------------------------

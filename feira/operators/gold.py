@@ -18,14 +18,13 @@ def _rows():
     return F.count(F.lit(1))
 
 
-def sales_summary(curated: DataFrame, unique_ids: bool = True) -> DataFrame:
+def sales_summary(curated: DataFrame, unique_ids: bool = False) -> DataFrame:
     """Revenue, cost, profit, mean margin, sales and distinct products per
     (ano, mes, loja, canal, categoria).
 
-    The curated table holds each sale id once, so the sale count is a row count
-    unless `unique_ids` is False; then it is an exact distinct count. Keeping a
-    single distinct aggregate (products) lets Spark plan it as a two-level
-    aggregation instead of expanding every row once per distinct column.
+    Sales are counted by distinct id, as reloaded months can repeat one. Where ids
+    are known to be unique, `unique_ids` counts rows instead, which saves Spark
+    from expanding every row once per distinct column.
     """
     sales = _rows() if unique_ids else F.count_distinct("sale_id")
     return curated.groupBy("ano", "mes", "loja", "canal", "categoria").agg(

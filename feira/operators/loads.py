@@ -9,27 +9,20 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def latest_attempts(load_log: DataFrame) -> DataFrame:
-    """One row per (file, attempt): the finished row if there is one, else the running row."""
-    order = Window.partitionBy("source_file", "attempt").orderBy(
-        F.col("finished_at").desc_nulls_last(), F.col("started_at").desc_nulls_last(), F.col("run_id").desc()
-    )
-    return load_log.withColumn("_k", F.row_number().over(order)).where(F.col("_k") == 1).drop("_k")
-
-
 def file_history(load_log: DataFrame) -> DataFrame:
-    """Per file: attempts logged, the latest status, and whether any attempt succeeded.
+    """Per file: rows logged, the latest status, and whether any attempt succeeded.
 
-    The latest status is that of the highest attempt number, ties broken by the
-    latest start.
+    The latest status is that of the highest attempt number, then of the latest
+    start; of the two rows of one attempt, the finished one counts.
     """
-    return latest_attempts(load_log).groupBy("source_file").agg(
+    latest = F.struct("attempt", "started_at", F.col("finished_at").isNotNull())
+    return load_log.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("attempts"),
-        F.max_by("status", F.struct("attempt", "started_at")).alias("last_status"),
+        F.max_by("status", latest).alias("last_status"),
         F.bool_or(F.col("status") == "succeeded").alias("_loaded"),
     )
 
@@ -66,7 +59,7 @@ def attempt_log(
     the event, which keeps run ids unique across files and events.
     """
     return files.select(
-        F.concat_ws("_", F.lit(run_id), F.substring(F.sha2(F.col("source_file"), 256), 1, 12), F.lit(event)).alias(
+        F.concat_ws("_", F.lit(run_id), F.sha2(F.col("source_file"), 256), F.lit(event)).alias(
             "run_id"
         ),
         "source_file",

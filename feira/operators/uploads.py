@@ -18,8 +18,9 @@ from feira.schemas import RAW_BUSINESS_COLUMNS
 
 SEPARATOR = ";"
 EXPECTED_HEADER = SEPARATOR.join(RAW_BUSINESS_COLUMNS)
-# A ';' is a separator only when an even number of quotes follows it on the line.
-SPLIT_OUTSIDE_QUOTES = r';(?=(?:[^"]*"[^"]*")*[^"]*\z)'
+# A field runs to the next ';' outside quotes; a quote that is never closed runs to the end of the line.
+# Possessive repeats keep the time linear and the stack flat, however many quotes a line has.
+FIELD_AFTER_SEPARATOR = r';((?:[^;"]++|"[^"]*+(?:"|\z))*+)'
 QUOTED_FIELD = r'(?s)^"(.*)"\z'
 BOM = "\ufeff"  # byte-order mark some spreadsheet tools put before the header
 
@@ -36,7 +37,7 @@ def is_skipped(text: Column) -> Column:
 
 def split_fields(text: Column) -> Column:
     """Fields of a line; a quoted field loses its quotes and doubled quotes become one."""
-    raw = F.split(text, SPLIT_OUTSIDE_QUOTES, -1)
+    raw = F.regexp_extract_all(F.concat(F.lit(SEPARATOR), text), F.lit(FIELD_AFTER_SEPARATOR), F.lit(1))
     return F.transform(
         raw,
         lambda f: F.when(
@@ -97,7 +98,7 @@ def validate_files(lines: DataFrame) -> DataFrame:
         lines.where(F.col("line_no") > 1)
         .withColumn("_text", line_text(F.col("line")))
         .where(~is_skipped(F.col("_text")))
-        .withColumn("_n", F.size(F.split(F.col("_text"), SPLIT_OUTSIDE_QUOTES, -1)))
+        .withColumn("_n", F.size(split_fields(F.col("_text"))))
         .groupBy("source_file")
         .agg(
             F.count(F.lit(1)).alias("data_lines"),

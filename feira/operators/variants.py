@@ -29,11 +29,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from feira.operators.components import connected_components
 from feira.sources.workspace import work_root
 
 VARIANT_COLUMNS = ["loja", "bairro_entrega", "canal", "tipo_cliente", "produto", "fornecedor", "forma_pagamento"]
 MIN_FUZZY_LENGTH = 6
-MAX_ROUNDS = 100
 
 
 def _unaccented_upper_udf():
@@ -110,49 +110,16 @@ def link_edges(keys: DataFrame) -> DataFrame:
     return substitution.unionByName(indel).distinct()
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """(node, component) where component is the smallest node id of its component.
-
-    Each round takes the smallest label among a node and its neighbours, then
-    jumps each label to its own label. Rounds run until no label changes.
-    """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.checkpoint()
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(max_rounds):
-        from_neighbours = both.join(labels, F.col("b") == F.col("node")).select(
-            F.col("a").alias("node"), F.col("label")
-        )
-        merged = labels.unionByName(from_neighbours).groupBy("node").agg(F.min("label").alias("label"))
-        parent = merged.select(F.col("node").alias("_p"), F.col("label").alias("_pl"))
-        jumped = (
-            merged.join(parent, F.col("label") == F.col("_p"), "left")
-            .select("node", F.least(F.col("label"), F.coalesce(F.col("_pl"), F.col("label"))).alias("label"))
-            .checkpoint()
-        )
-        changed = (
-            jumped.join(labels.select("node", F.col("label").alias("_old")), "node")
-            .where(F.col("label") != F.col("_old"))
-            .limit(1)
-            .count()
-        )
-        labels = jumped
-        if changed == 0:
-            return labels.withColumnRenamed("label", "component")
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
-
-
 def resolve_name_variants(df: DataFrame, columns: list[str] = VARIANT_COLUMNS) -> DataFrame:
     """One row per (column_name, spelling): its rows, its cluster's canonical spelling and rows."""
     work_root(df.sparkSession)
     spellings = spelling_counts(df, columns).withColumn("key", spelling_key(F.col("spelling"))).checkpoint()
     keys = spellings.select("column_name", "key").distinct()
     key_node = _node("K", F.col("column_name"), F.col("key"))
-    nodes = keys.select(key_node.alias("node"))
-    edges = link_edges(keys)
-    nodes = nodes.unionByName(edges.select(F.col("b").alias("node")))
-    components = connected_components(edges, nodes)
-    placed = spellings.withColumn("node", key_node).join(components, "node").drop("node", "key")
+    components = connected_components(link_edges(keys))
+    placed = spellings.withColumn("node", key_node).join(components, "node", "left")
+    # A key without links is a cluster of its own.
+    placed = placed.withColumn("component", F.coalesce("component", "node")).drop("node", "key")
     per_cluster = placed.groupBy("component").agg(
         F.max("n_rows").alias("_top"), F.sum("n_rows").alias("cluster_rows")
     )

@@ -36,9 +36,12 @@ def qualified(name: str, database: str = "default") -> str:
 def register_table(spark: SparkSession, name: str, path: str, database: str = "default") -> str:
     """(Re)register `name` as an external Parquet table over `path`; returns its qualified name.
 
-    Dropping an external table removes only its catalog entry, never its files.
+    Dropping an external table removes only its catalog entry, never its files. A
+    managed table of that name would lose its files, so it is an error.
     """
     full = qualified(name, database)
+    if spark.catalog.tableExists(full) and spark.catalog.getTable(full).tableType == "MANAGED":
+        raise ValueError(f"{full} is a managed table; register under another name or drop it yourself")
     spark.sql(f"DROP TABLE IF EXISTS {full}")
     spark.catalog.createTable(full, path=path, source="parquet")
     if any(c.isPartition for c in spark.catalog.listColumns(full)):

@@ -126,7 +126,7 @@ def resume_load(
     raw: DataFrame,
     log_path: str,
     output_dir: str,
-    run_at: datetime = CORRECTION_RUN_AT,
+    run_at: datetime | None = None,
 ) -> str | None:
     """Load exactly the landed files with no successful load, once, logging each attempt.
 
@@ -135,8 +135,10 @@ def resume_load(
     rows into a private folder; publish the folder under its run id with one
     rename, so readers never see a partial load; append 'succeeded' (or
     'failed' with the error) per file. Returns the published folder, or None
-    when nothing was pending.
+    when nothing was pending. `run_at` names the load and defaults to now; a load
+    never replaces one that was published under the same name.
     """
+    run_at = run_at or utc_now()
     stamp = RunStamp(run_at)
     log = spark.read.schema(LOAD_RUNS).parquet(log_path)
     pending_path = new_scratch(spark, "pending")
@@ -156,7 +158,7 @@ def resume_load(
             curate(subset, private, run_at, keep_source_file=True)
             _rename(spark, private, published)
         except Exception as error:
-            failed = attempt_log(pending, stamp.run_id, "end", "failed", started, utc_now(), str(error)[:1000])
+            failed = attempt_log(pending, stamp.run_id, "end", "failed", started, utc_now(), str(error))
             append_table(failed, log_path)
             raise
         append_table(attempt_log(pending, stamp.run_id, "end", "succeeded", started, utc_now()), log_path)
@@ -169,7 +171,9 @@ def _rename(spark: SparkSession, source: str, target: str) -> None:
     jvm = spark.sparkContext._jvm
     src = jvm.org.apache.hadoop.fs.Path(source)
     fs = src.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.rename(src, jvm.org.apache.hadoop.fs.Path(target)):
+    destination = jvm.org.apache.hadoop.fs.Path(target)
+    # Renaming onto a folder would move the new load inside it, where no reader looks.
+    if fs.exists(destination) or not fs.rename(src, destination):
         raise RuntimeError(f"could not publish {source} as {target}")
 
 

@@ -180,12 +180,13 @@ class CurationBatch:
     # -- steps -------------------------------------------------------------------
 
     def _changes(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Previous and new decision of every sale whose kept version changes in this batch."""
+        """Previous and new decision of every sale whose kept version changes in this batch.
+
+        A row that was seen before ties with the kept version and changes nothing,
+        so files may land again or in several parts.
+        """
         spark = rows.sparkSession
-        loaded = _read_or_empty(spark, self.paths.table("loaded_files"), "source_file string, batch_id bigint")
-        earlier = loaded.where(F.col("batch_id") < batch_id).select("source_file").distinct()
-        fresh = rows.join(earlier, "source_file", "left_anti")
-        candidates = decide(keep_latest(dedup_keys(fresh)), self.late_after_days, self.buckets)
+        candidates = decide(keep_latest(dedup_keys(rows)), self.late_after_days, self.buckets)
         current = _read_or_empty(spark, self.paths.table("decisions"), DECISION_SCHEMA)
         touched = candidates.select(F.col("bucket").alias("_b"), F.col("sale_id").alias("_s"))
         previous = current.join(

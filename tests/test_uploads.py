@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from feira.operators.uploads import EXPECTED_HEADER, parse_lines, validate_files
+from pyspark.sql import functions as F
+
+from feira.operators.uploads import EXPECTED_HEADER, parse_lines, split_fields, validate_files
 from feira.schemas import EXPORT_LINES
 
 GOOD = ";".join(["S1", "2025-03-15", "2025", "3", "Loja", "Centro", "Site", "PF", "Fruta", "Banana", "kg", "2", "3",
@@ -84,3 +86,13 @@ def test_round_trip_of_quoted_fields(spark):
     parsed = parse_lines(lines(spark, {"rt.csv": lines_out})).rows
     got = [tuple(r[c] for c in RAW_BUSINESS_COLUMNS) for r in parsed.orderBy("line_no").collect()]
     assert got == rows
+
+
+def test_stray_and_very_many_quotes_split_by_the_quotes_before_each_separator(spark):
+    """Made-up lines: quotes that are never closed, and enough of them to exhaust a recursive pattern."""
+    lines = ['a;b"c', '"a;b;c', 'a"b;c', ';"";x;', '"' * 100_001 + ";x"]
+    expected = [["a", 'b"c'], ['"a;b;c'], ['a"b;c'], ["", "", "x", ""]]
+    df = spark.createDataFrame(list(enumerate(lines)), "n int, line string")
+    got = {r.n: r.fields for r in df.select("n", split_fields(F.col("line")).alias("fields")).collect()}
+    assert [got[i] for i in range(4)] == expected
+    assert len(got[4]) == 1

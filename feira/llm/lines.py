@@ -5,8 +5,8 @@ line that may have k edits is cut into k + 1 segments; of any line within k
 edits, at least one segment stays whole. Each line therefore looks up its own
 substrings of the right length, near the right place, among the segments of
 lines that are as long or up to k characters shorter. Only pairs that share a
-segment and have similar letter counts are compared, with Spark's edit distance,
-which with a threshold computes only a narrow band.
+segment and most of their words are compared, with Spark's edit distance, which
+with a threshold computes only a narrow band.
 
 Everything here is built-in column functions and joins.
 """
@@ -23,7 +23,6 @@ MIN_CHARS = 20
 CHARS_PER_EDIT = 30
 MAX_EDITS = 2
 MAX_COPIES = 6
-FREQUENT_LETTERS = "enaitrso"
 
 
 def edits_allowed(length: Column) -> Column:
@@ -32,7 +31,7 @@ def edits_allowed(length: Column) -> Column:
 
 
 def _looked_up(lines: DataFrame, name: str, most_shorter: int) -> DataFrame:
-    """(segment, name, letters): hashes of the substrings of each line that can be a segment of a similar line.
+    """(segment, name, words): hashes of the substrings of each line that can be a segment of a similar line.
 
     Looks at lines of the same length and of up to `most_shorter` characters less.
     With 0, these are the line's own segments.
@@ -48,7 +47,7 @@ def _looked_up(lines: DataFrame, name: str, most_shorter: int) -> DataFrame:
     rows = lines.select(
         "line",
         "length",
-        F.col("letters").alias(f"letters_{name}"),
+        F.col("words").alias(f"words_{name}"),
         F.col("hash").alias(name),
         F.inline(F.array(*places)).alias("edits", "shorter", "i", "shift"),
     )
@@ -63,46 +62,39 @@ def _looked_up(lines: DataFrame, name: str, most_shorter: int) -> DataFrame:
     rows = rows.withColumns({"start": start, "size": size}).where(
         (F.col("start") >= 0) & (F.col("start") + F.col("size") <= F.col("length") + F.col("shorter"))
     )
-    return rows.select(F.xxhash64("length", "i", F.substring("line", F.col("start") + 1, F.col("size"))).alias("segment"), name, f"letters_{name}")
+    segment = F.xxhash64("length", "i", F.substring("line", F.col("start") + 1, F.col("size")))
+    return rows.select(segment.alias("segment"), name, f"words_{name}")
 
 
-def letter_counts(line: Column) -> Column:
-    """How often each of the FREQUENT_LETTERS occurs, up to 255, packed into one bigint."""
-    counts = [F.char_length(line) - F.char_length(F.replace(line, F.lit(x), F.lit(""))) for x in FREQUENT_LETTERS]
-    return sum((F.shiftleft(F.least(c, F.lit(255)).cast("bigint"), 8 * i) for i, c in enumerate(counts)), F.lit(0))
-
-
-def similar_letters(a: Column, b: Column) -> Column:
-    """False if packed letter counts alone show that more than MAX_EDITS edits are needed."""
-
-    def count(packed: Column, i: int) -> Column:
-        return F.shiftrightunsigned(packed, 8 * i).bitwiseAND(F.lit(255))
-
-    return sum((F.abs(count(a, i) - count(b, i)) for i in range(len(FREQUENT_LETTERS))), F.lit(0)) <= 2 * MAX_EDITS
+def word_parity(line: Column) -> Column:
+    """64 bits, each telling whether an odd number of the line's words hash to it."""
+    return F.aggregate(
+        F.split(line, " "),
+        F.lit(0).cast("bigint"),
+        lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.xxhash64(word).bitwiseAND(F.lit(63)).cast("int"))),
+    )
 
 
-def similar_lines(all_lines: DataFrame) -> DataFrame:
+def similar_lines(lines: DataFrame) -> DataFrame:
     """Links (a, b) between the hashes of different lines within the allowed edits.
 
-    `all_lines` has hash and line; lines may repeat.
+    `lines` has hash and line; lines may repeat.
     """
-    lines = all_lines.dropDuplicates(["hash"])
-    long_lines = lines.withColumn("length", F.char_length("line")).where(F.col("length") >= CHARS_PER_EDIT)
-    counted = long_lines.withColumn("letters", letter_counts(F.col("line")))
-    index, lookup = _looked_up(counted, "a", 0), _looked_up(counted, "b", MAX_EDITS)
-    same_segment = (lookup["segment"] == index["segment"]) & (F.col("a") != F.col("b"))
-    pairs = lookup.join(index, same_segment & similar_letters(F.col("letters_a"), F.col("letters_b")))
+    distinct = lines.where(F.char_length("line") >= CHARS_PER_EDIT).select("hash", "line").distinct()
+    distinct = staged(distinct.withColumns({"length": F.char_length("line"), "words": word_parity(F.col("line"))}), "distinct-lines")
+    index, lookup = _looked_up(distinct, "a", 0), _looked_up(distinct, "b", MAX_EDITS)
+    # An edit changes two words at most into one, or one into two: three words come or go.
+    similar_words = F.bit_count(F.col("words_a").bitwiseXOR(F.col("words_b"))) <= 3 * MAX_EDITS
+    pairs = lookup.join(index, (lookup["segment"] == index["segment"]) & (F.col("a") != F.col("b")) & similar_words)
     pairs = staged(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
 
-    # Few lines are in a pair, so only their texts are gathered.
-    needed = pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
-    texts = all_lines.join(needed, "hash", "left_semi").groupBy("hash").agg(F.min("line").alias("line"))
-    compared = pairs.join(texts.withColumnsRenamed({"hash": "a", "line": "line_a"}), "a")
-    compared = compared.join(texts.withColumnsRenamed({"hash": "b", "line": "line_b"}), "b")
-    shorter = F.least(F.char_length("line_a"), F.char_length("line_b"))
+    texts = distinct.select("hash", "line", "length")
+    compared = pairs.join(texts.withColumnsRenamed({"hash": "a", "line": "line_a", "length": "length_a"}), "a")
+    compared = compared.join(texts.withColumnsRenamed({"hash": "b", "line": "line_b", "length": "length_b"}), "b")
+    allowed = edits_allowed(F.least("length_a", "length_b"))
     distance = F.lit(-1)
     for edits in range(1, MAX_EDITS + 1):
-        distance = F.when(edits_allowed(shorter) == edits, F.levenshtein("line_a", "line_b", edits)).otherwise(distance)
+        distance = F.when(allowed == edits, F.levenshtein("line_a", "line_b", edits)).otherwise(distance)
     return compared.where(distance >= 0).select("a", "b")
 
 

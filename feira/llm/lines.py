@@ -5,8 +5,8 @@ line that may have k edits is cut into k + 1 segments; of any line within k
 edits, at least one segment stays whole. Each line therefore looks up its own
 substrings of the right length, near the right place, among the segments of
 lines that are as long or up to k characters shorter. Only pairs that share a
-segment and most of their words are compared, with Spark's edit distance, which
-with a threshold computes only a narrow band.
+segment and nearly all letter pairs are compared, with Spark's edit distance,
+which with a threshold computes only a narrow band.
 
 Everything here is built-in column functions and joins.
 """
@@ -31,7 +31,7 @@ def edits_allowed(length: Column) -> Column:
 
 
 def _looked_up(lines: DataFrame, name: str, most_shorter: int) -> DataFrame:
-    """(segment, name, words): hashes of the substrings of each line that can be a segment of a similar line.
+    """(segment, name): hashes of the substrings of each line that can be a segment of a similar line.
 
     Looks at lines of the same length and of up to `most_shorter` characters less.
     With 0, these are the line's own segments.
@@ -47,7 +47,6 @@ def _looked_up(lines: DataFrame, name: str, most_shorter: int) -> DataFrame:
     rows = lines.select(
         "line",
         "length",
-        F.col("words").alias(f"words_{name}"),
         F.col("hash").alias(name),
         F.inline(F.array(*places)).alias("edits", "shorter", "i", "shift"),
     )
@@ -63,16 +62,19 @@ def _looked_up(lines: DataFrame, name: str, most_shorter: int) -> DataFrame:
         (F.col("start") >= 0) & (F.col("start") + F.col("size") <= F.col("length") + F.col("shorter"))
     )
     segment = F.xxhash64("length", "i", F.substring("line", F.col("start") + 1, F.col("size")))
-    return rows.select(segment.alias("segment"), name, f"words_{name}")
+    return rows.select(segment.alias("segment"), name)
 
 
-def word_parity(line: Column) -> Column:
-    """64 bits, each telling whether an odd number of the line's words hash to it."""
-    return F.aggregate(
-        F.split(line, " "),
-        F.lit(0).cast("bigint"),
-        lambda bits, word: bits.bitwiseXOR(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.xxhash64(word).bitwiseAND(F.lit(63)).cast("int"))),
-    )
+def letter_pairs(line: Column) -> Column:
+    """64 bits, each telling whether an odd number of the line's neighbouring letter pairs hash to it."""
+    nothing = F.struct(F.lit(0).cast("bigint").alias("bits"), F.lit("").alias("before"))
+
+    def add(done: Column, letter: Column) -> Column:
+        place = F.xxhash64(done["before"], letter).bitwiseAND(F.lit(63)).cast("int")
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+        return F.struct(done["bits"].bitwiseXOR(bit).alias("bits"), letter.alias("before"))
+
+    return F.aggregate(F.split(line, ""), nothing, add, lambda done: done["bits"])
 
 
 def similar_lines(lines: DataFrame) -> DataFrame:
@@ -81,14 +83,24 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     `lines` has hash and line; lines may repeat.
     """
     distinct = lines.where(F.char_length("line") >= CHARS_PER_EDIT).select("hash", "line").distinct()
-    distinct = staged(distinct.withColumns({"length": F.char_length("line"), "words": word_parity(F.col("line"))}), "distinct-lines")
+    distinct = staged(distinct.withColumn("length", F.char_length("line")), "distinct-lines")
     index, lookup = _looked_up(distinct, "a", 0), _looked_up(distinct, "b", MAX_EDITS)
-    # An edit changes two words at most into one, or one into two: three words come or go.
-    similar_words = F.bit_count(F.col("words_a").bitwiseXOR(F.col("words_b"))) <= 3 * MAX_EDITS
-    pairs = lookup.join(index, (lookup["segment"] == index["segment"]) & (F.col("a") != F.col("b")) & similar_words)
-    pairs = staged(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "line-pairs")
 
-    texts = distinct.select("hash", "line", "length")
+    # Most segments belong to one line alone; only the others are looked at closely.
+    shared = (lookup["segment"] == index["segment"]) & (F.col("a") != F.col("b"))
+    lookup = staged(lookup.join(index, shared, "left_semi"), "shared-segments")
+    index = staged(index.join(lookup.select("segment").distinct(), "segment", "left_semi"), "segment-index")
+    close = index.select(F.col("a").alias("hash")).union(lookup.select("b")).distinct()
+    close = staged(distinct.join(close, "hash", "left_semi").withColumn("pairs", letter_pairs(F.col("line"))), "close-lines")
+
+    index = index.join(close.select(F.col("hash").alias("a"), F.col("pairs").alias("pairs_a")), "a")
+    lookup = lookup.join(close.select(F.col("hash").alias("b"), F.col("pairs").alias("pairs_b")), "b")
+    # An edit removes two letter pairs at most and adds two.
+    similar = F.bit_count(F.col("pairs_a").bitwiseXOR(F.col("pairs_b"))) <= 4 * MAX_EDITS
+    pairs = lookup.join(index, (lookup["segment"] == index["segment"]) & (F.col("a") != F.col("b")) & similar)
+    pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+    texts = close.select("hash", "line", "length")
     compared = pairs.join(texts.withColumnsRenamed({"hash": "a", "line": "line_a", "length": "length_a"}), "a")
     compared = compared.join(texts.withColumnsRenamed({"hash": "b", "line": "line_b", "length": "length_b"}), "b")
     allowed = edits_allowed(F.least("length_a", "length_b"))

@@ -1,7 +1,7 @@
 """Reference SQL for DuckDB that states what each query returns, used to test the Spark jobs.
 
 Each statement runs over the project tables registered as views under their own
-names (raw_sales, curated_sales, export_lines, load_runs). It is written
+names (raw_sales, curated_sales, purchases, ...). It is written
 independently of the Spark plans and only follows the documented semantics:
 
 * doubles are rounded half-up on their shortest decimal text, as Spark does;
@@ -643,3 +643,50 @@ QUERIES["supplier_cost_trend"] = (
     f"CAST({_half_up_div('CAST((custo_medio - anterior) * 10000 AS HUGEINT)', 'CAST(anterior * 10000 AS HUGEINT)', 4)} "
     "AS DECIMAL(10,4)) AS variacao FROM w"
 )
+
+_RECEIPTS = (
+    "r AS (SELECT receipt_id, count(*) AS n, sum(CAST(receita_total AS DECIMAL(18,2))) AS receita "
+    "FROM purchase_lines GROUP BY 1)"
+)
+QUERIES["basket_size_by_channel"] = (
+    f"WITH {_RECEIPTS} SELECT canal, count(*) AS compras, CAST(sum(n) AS BIGINT) AS linhas, "
+    f"{_scaled_div('CAST(sum(n) AS HUGEINT)', 'CAST(count(*) AS HUGEINT)', 2)} AS linhas_por_compra, "
+    "quantile_disc(n, 0.5) AS linhas_mediana, max(n) AS maior_compra, "
+    "count(*) FILTER (n = 1) AS compras_uma_linha, "
+    f"{_scaled_div('CAST(sum(receita) * 100 AS HUGEINT)', 'CAST(count(*) * 100 AS HUGEINT)', 2)} AS receita_por_compra "
+    "FROM r LEFT JOIN purchases USING (receipt_id) GROUP BY canal"
+)
+QUERIES["customer_month_cohorts"] = (
+    f"WITH {_RECEIPTS}, p AS (SELECT customer_id, date_trunc('month', data_venda) AS m, "
+    "date_trunc('month', min(data_venda) OVER (PARTITION BY customer_id)) AS c, receita "
+    "FROM purchases LEFT JOIN r USING (receipt_id) WHERE customer_id IS NOT NULL), "
+    "s AS (SELECT c, count(DISTINCT customer_id) AS total FROM p GROUP BY c) "
+    "SELECT CAST(c AS DATE) AS coorte, CAST(date_diff('month', c, m) AS INTEGER) AS meses_desde, "
+    "any_value(total) AS clientes_coorte, count(DISTINCT customer_id) AS clientes_ativos, "
+    f"{_scaled_div('CAST(count(DISTINCT customer_id) AS HUGEINT)', 'CAST(any_value(total) AS HUGEINT)', 4)} AS retencao, "
+    "count(*) AS compras, CAST(coalesce(sum(receita), 0) AS DECIMAL(18,2)) AS receita_total "
+    "FROM p JOIN s USING (c) GROUP BY c, m"
+)
+QUERIES["customer_rfm_scores"] = (
+    f"WITH {_RECEIPTS}, c AS (SELECT customer_id, max(data_venda) AS ultima_compra, count(*) AS compras, "
+    "CAST(coalesce(sum(receita), 0) AS DECIMAL(18,2)) AS receita_total "
+    "FROM purchases LEFT JOIN r USING (receipt_id) WHERE customer_id IS NOT NULL GROUP BY 1) "
+    "SELECT customer_id, ultima_compra, "
+    "CAST((SELECT max(data_venda) FROM purchases) - ultima_compra AS INTEGER) AS dias_desde, compras, receita_total, "
+    + ", ".join(
+        f"CAST(1 + 5 * (rank() OVER (ORDER BY {measure}) - 1) // count(*) OVER () AS INTEGER) AS {score}"
+        for measure, score in (
+            ("ultima_compra", "nota_recencia"),
+            ("compras", "nota_frequencia"),
+            ("receita_total", "nota_valor"),
+        )
+    )
+    + " FROM c"
+)
+QUERIES["store_sales_gaps"] = (
+    "WITH d AS (SELECT DISTINCT loja, data_venda AS dia FROM curated_sales WHERE data_venda IS NOT NULL), "
+    "g AS (SELECT loja, lag(dia) OVER (PARTITION BY loja ORDER BY dia) + 1 AS inicio, dia - 1 AS fim FROM d) "
+    "SELECT loja, inicio, fim, CAST(fim - inicio + 1 AS INTEGER) AS dias, CAST(fim - inicio + 1 - "
+    "(SELECT count(DISTINCT dia) FROM d WHERE dia BETWEEN inicio AND fim) AS INTEGER) AS dias_sem_nenhuma_loja "
+    "FROM g WHERE fim >= inicio"
+)

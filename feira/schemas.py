@@ -189,6 +189,32 @@ LOAD_RUNS = StructType(
     ]
 )
 
+PURCHASES = StructType(
+    [
+        StructField("receipt_id", LongType()),
+        StructField("customer_id", LongType()),
+        StructField("data_venda", DateType()),
+        StructField("loja", StringType()),
+        StructField("bairro_entrega", StringType()),
+        StructField("canal", StringType()),
+        StructField("tipo_cliente", StringType()),
+        StructField("forma_pagamento", StringType()),
+    ]
+)
+
+PURCHASE_LINES = StructType(
+    [
+        StructField("sale_id", StringType()),
+        StructField("receipt_id", LongType()),
+        StructField("produto", StringType()),
+        StructField("categoria", StringType()),
+        StructField("quantidade", DoubleType()),
+        StructField("preco_venda_unitario", DoubleType()),
+        StructField("receita_total", DoubleType()),
+        StructField("lucro_total", DoubleType()),
+    ]
+)
+
 MONEY = DecimalType(18, 2)
 RATIO = DecimalType(10, 4)
 VOLUME = DecimalType(18, 3)
@@ -198,4 +224,6 @@ TABLE_SCHEMAS = {
     "curated_sales": CURATED_SALES,
     "export_lines": EXPORT_LINES,
     "load_runs": LOAD_RUNS,
+    "purchases": PURCHASES,
+    "purchase_lines": PURCHASE_LINES,
 }

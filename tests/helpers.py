@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-PROJECT_TABLES = ["raw_sales", "curated_sales", "export_lines", "load_runs"]
+PROJECT_TABLES = ["raw_sales", "curated_sales", "export_lines", "load_runs", "purchases", "purchase_lines"]
 
 
 def data_root() -> str:

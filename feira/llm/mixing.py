@@ -6,76 +6,67 @@ has to run by slot (k + 1) / w; of the released blocks, the one with the earlies
 deadline runs next. At any slot each source has then had its share of the slots,
 to within less than one block.
 
-Shares are whole parts of a fixed period, after which releases and deadlines
-repeat. One period is planned and then applied to every block by arithmetic, so
-the plan does not grow with the corpus.
+The driver plans one slot for each block, not for each document, and every source
+has its own share, however small. Spark then looks up the slot of each document.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from array import array
+from collections.abc import Mapping, Sequence
+from heapq import heapify, heappop, heappush
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PERIOD_SLOTS = 1000
 BLOCK_DOCUMENTS = 200
 PARTITION_DOCUMENTS = 20_000
+#: Shares are whole multiples of about 1 / SHARE_PARTS, so that slots are computed without rounding errors.
+SHARE_PARTS = 1 << 50
 
 
-def period_parts(weights: Mapping[str | None, float], period: int = PERIOD_SLOTS) -> dict[str | None, int]:
-    """Whole parts of the period per source, at least 1 each, by largest remainder."""
-    if not weights or len(weights) > period or min(weights.values()) <= 0:
-        raise ValueError(f"weights must be positive and name 1 to {period} sources")
-    total = sum(weights.values())
-    exact = {s: (period - len(weights)) * w / total for s, w in weights.items()}
-    parts = {s: 1 + int(x) for s, x in exact.items()}
-    short = period - sum(parts.values())
-    for source in sorted(exact, key=lambda s: (int(exact[s]) - exact[s], s or ""))[:short]:
-        parts[source] += 1
-    return parts
-
-
-def period_plan(parts: Mapping[str | None, int]) -> Column:
-    """Array with the source index (from 0, in the order of `parts`) that runs in each slot of a period."""
-    period = sum(parts.values())
-    shares = F.array(*[F.lit(p) for p in parts.values()])
-
-    def run_slot(done: Column, slot: Column) -> Column:
-        # Block k of a source with p parts: released at k * period / p, due (k + 1) * period / p.
-        due = F.transform(
-            F.arrays_zip(done["blocks"].alias("k"), shares.alias("p"), F.sequence(F.lit(0), F.lit(len(parts) - 1)).alias("i")),
-            lambda s: F.when(
-                F.floor(s["k"] * period / s["p"]) <= slot,
-                F.struct(F.ceil((s["k"] + 1) * period / s["p"]).alias("due"), s["i"].alias("i")),
-            ),
-        )
-        chosen = F.array_min(due)["i"]
-        return F.struct(
-            F.transform(done["blocks"], lambda k, i: k + F.when(i == chosen, 1).otherwise(0)).alias("blocks"),
-            F.concat(done["plan"], F.array(chosen)).alias("plan"),
-        )
-
-    start = F.struct(
-        F.array_repeat(F.lit(0), len(parts)).alias("blocks"), F.slice(F.array(F.lit(0)), 1, 0).alias("plan")
-    )
-    return F.aggregate(F.sequence(F.lit(0), F.lit(period - 1)), start, run_slot, lambda d: d["plan"])
-
-
-def tempered_weights(
-    docs: DataFrame, power: float = 0.7, source_column: str = "source", most: int = PERIOD_SLOTS // 2
-) -> dict[str | None, float]:
+def block_slots(weights: Sequence[float], blocks: Sequence[int]) -> tuple[list[array], int]:
+    """The slots of each source's blocks, in order, and the first slot whose source has run out.
+
+    Slots of a source that has run out stay empty, so the others keep their
+    proportions. Takes time for each block, not for each empty slot.
+    """
+    if not weights or min(weights) <= 0:
+        raise ValueError("weights must be positive and name at least one source")
+    whole = sum(weights)
+    parts = [max(1, round(w / whole * SHARE_PARTS)) for w in weights]
+    total = sum(parts)
+    slots = [array("q") for _ in parts]
+    released = [(-(-total // p), i) for i, p in enumerate(parts)]
+    heapify(released)
+    waiting: list[tuple[int, int, int]] = []
+    slot, first_empty = 0, -1
+    while released or waiting:
+        if not released:
+            slot = max(slot, waiting[0][0])
+        while waiting and waiting[0][0] <= slot:
+            _, due, i = heappop(waiting)
+            heappush(released, (due, i))
+        _, i = heappop(released)
+        if len(slots[i]) < blocks[i]:
+            slots[i].append(slot)
+            k = len(slots[i])
+            heappush(waiting, (k * total // parts[i], -(-(k + 1) * total // parts[i]), i))
+        elif first_empty < 0:
+            first_empty = slot
+        slot += 1
+    return slots, first_empty
+
+
+def tempered_weights(docs: DataFrame, power: float = 0.7, source_column: str = "source") -> dict[str | None, float]:
     """Target weights that lift small sources: the number of documents to the power `power`.
 
-    The `most` largest sources get a weight of their own; all others, and null,
-    share the weight under None.
+    Every source has a weight of its own; None has that of the documents without a source.
     """
-    counts = docs.groupBy(F.col(source_column).alias("source")).agg(F.count(F.lit(1)).alias("n"))
-    largest = counts.where("source is not null").orderBy(F.desc("n"), "source").limit(most).collect()
-    weights: dict[str | None, float] = {r.source: r.n**power for r in largest}
-    rest = counts.agg(F.sum("n")).first()[0] or 0
-    rest -= sum(r.n for r in largest)
-    return weights | ({None: rest**power} if rest > 0 or not weights else {})
+    counts = docs.groupBy(F.col(source_column).cast("string").alias("source")).agg(F.count(F.lit(1)).alias("n"))
+    return {r.source: r.n**power for r in counts.orderBy("source").collect()} or {None: 1.0}
 
 
 def mix_sources(
@@ -84,7 +75,6 @@ def mix_sources(
     id_column: str = "doc_id",
     source_column: str = "source",
     block_documents: int = BLOCK_DOCUMENTS,
-    period: int = PERIOD_SLOTS,
 ) -> DataFrame:
     """All rows and columns of `docs` with mix_slot and on_target, dealt to partitions in slot order.
 
@@ -99,44 +89,40 @@ def mix_sources(
     are fine; null ids share a block. Existing columns mix_slot and on_target are
     replaced.
     """
-    parts = period_parts(weights, period)
-    names = list(parts)
-    own = F.create_map(*[F.lit(x) for i, name in enumerate(names) if name is not None for x in (name, i)] or [F.lit(""), F.lit(-1)])
-    others = names.index(None) if None in parts else len(names)
+    spark = docs.sparkSession
+    names = list(weights)
+    others = names.index(None) if None in weights else len(names)
+    own = pa.table({"_name": pa.array(names, pa.string()), "_own": pa.array(range(len(names)), pa.int32())})
+    own = F.broadcast(spark.createDataFrame(own).where("_name is not null"))
     kept = [c for c in docs.columns if c.lower() not in ("mix_slot", "on_target")]
-    rows = docs.select(*kept, F.coalesce(F.try_element_at(own, F.col(source_column)), F.lit(others)).alias("_source"))
+    rows = docs.select(*kept).join(own, F.col(source_column).cast("string") == F.col("_name"), "left")
+    rows = rows.select(*kept, F.coalesce("_own", F.lit(others)).alias("_source"))
 
-    sizes = {r["_source"]: r["n"] for r in rows.groupBy("_source").agg(F.count(F.lit(1)).alias("n")).collect()}
-    sizes = [sizes.get(i, 0) for i in range(len(names) + 1)]
+    counted = {r["_source"]: r["n"] for r in rows.groupBy("_source").agg(F.count(F.lit(1)).alias("n")).collect()}
+    sizes = [counted.get(i, 0) for i in range(len(names) + 1)]
     blocks = [-(-n // block_documents) for n in sizes]
-    plan = docs.sparkSession.range(1).select(period_plan(parts)).first()[0]
-    slots = [[slot for slot, source in enumerate(plan) if source == i] for i in range(len(names))]
-
-    def slot_of(source: int, block: int) -> int:
-        return block // len(slots[source]) * period + slots[source][block % len(slots[source])]
-
-    first_empty = min(slot_of(i, blocks[i]) for i in range(len(names)))
-    end = max((slot_of(i, blocks[i] - 1) + 1 for i in range(len(names)) if blocks[i]), default=0)
-
-    source = F.col("_source")
-
-    def of_source(values: list) -> Column:
-        return F.element_at(F.lit(values), source + 1)
-
-    block = F.floor(F.pmod(F.xxhash64(id_column), F.lit(1 << 40)) * of_source(blocks) / float(1 << 40))
-    share = of_source([len(s) for s in slots] + [1])
-    in_period = F.element_at(of_source([*slots, [0]]), (block % share + 1).cast("int"))
-    slot = F.when(source < len(names), F.floor(block / share) * period + in_period).otherwise(end + block)
-    placed = rows.withColumn("mix_slot", slot.cast("bigint")).withColumn("on_target", F.col("mix_slot") < first_empty)
-
-    # Rows in earlier slots, from the sizes and shares alone: deals equally many rows to each partition.
-    earlier = F.when(source == len(names), F.lit(sum(sizes[:-1])) + (F.col("mix_slot") - end) * block_documents)
-    earlier = earlier.otherwise(
-        sum(
-            (F.least(F.lit(n), F.col("mix_slot") * (len(s) * block_documents / period)) for n, s in zip(sizes, slots, strict=False)),
-            F.lit(0),
-        )
-    )
+    slots, first_empty = block_slots(list(weights.values()), blocks)
+    end = max((s[-1] + 1 for s in slots if s), default=0)
+    slots.append(array("q", range(end, end + blocks[-1])))
+
+    # Documents in earlier slots deal equally many rows to each partition.
+    in_order = np.concatenate([np.frombuffer(s, np.int64) for s in slots])
+    order = np.argsort(in_order)
+    documents = np.repeat([n / max(1, b) for n, b in zip(sizes, blocks, strict=True)], blocks)[order]
     partitions = max(1, -(-sum(sizes) // PARTITION_DOCUMENTS))
-    partition = F.least(F.floor(earlier / PARTITION_DOCUMENTS), F.lit(partitions - 1)).cast("int")
-    return placed.repartitionById(partitions, partition).sortWithinPartitions("mix_slot").drop("_source")
+    partition = np.empty(len(order), np.int32)
+    partition[order] = np.minimum((np.cumsum(documents) - documents) // PARTITION_DOCUMENTS, partitions - 1)
+
+    ends = pa.array(np.concatenate([[0], np.cumsum(blocks)]), pa.int32())
+    plan = {
+        "_source": pa.array(range(len(slots)), pa.int32()),
+        "_slots": pa.ListArray.from_arrays(ends, pa.array(in_order)),
+        "_partitions": pa.ListArray.from_arrays(ends, pa.array(partition)),
+    }
+    planned = rows.join(F.broadcast(spark.createDataFrame(pa.table(plan))), "_source")
+    block = F.floor(F.pmod(F.xxhash64(id_column), F.lit(1 << 40)) * F.size("_slots") / float(1 << 40)).cast("int")
+    placed = planned.select(
+        *kept, F.get("_slots", block).alias("mix_slot"), F.get("_partitions", block).alias("_partition")
+    ).withColumn("on_target", F.col("mix_slot") < first_empty)
+    placed = placed.repartitionById(partitions, F.col("_partition")).sortWithinPartitions("mix_slot")
+    return placed.drop("_partition")

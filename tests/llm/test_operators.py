@@ -215,15 +215,8 @@ def test_quality_rejects_text_unlike_its_language(spark):
 
 def test_mixing_stays_within_one_block_of_the_target(spark):
     weights = {"a": 5.0, "b": 3.0, "c": 1.7, None: 0.3}
-    parts = mixing.period_parts(weights, 100)
-    plan = spark.range(1).select(mixing.period_plan(parts)).first()[0]
-    done = Counter()
-    for slot, source in enumerate(plan, 1):
-        done[source] += 1
-        assert all(abs(done[i] - slot * p / 100) < 1 for i, p in enumerate(parts.values()))
-
     docs = spark.range(4000).selectExpr("id as doc_id", "case when id % 2 = 0 then 'a' when id % 10 < 7 then 'b' when id % 10 = 7 then 'c' end as source")
-    rows = mixing.mix_sources(docs, weights, block_documents=10, period=100).collect()
+    rows = mixing.mix_sources(docs, weights, block_documents=10).collect()
     assert sorted(r.doc_id for r in rows) == list(range(4000))
     slots = {}
     for r in rows:
@@ -231,7 +224,28 @@ def test_mixing_stays_within_one_block_of_the_target(spark):
     last = max(r.mix_slot for r in rows if r.on_target)
     share = Counter(r.source for r in rows if r.on_target)
     assert last > 100
-    assert all(abs(share[s] / sum(share.values()) - parts[s] / 100) < 0.05 for s in weights)
+    assert all(abs(share[s] / sum(share.values()) - w / 10) < 0.05 for s, w in weights.items())
+
+
+@pytest.mark.parametrize("weights", [[5.0, 3.0, 1.7, 0.3], [1 / 3] + [2 / 57] * 19, [0.5] + [0.5 / 1999] * 1999, [1.0]])
+def test_slots_follow_the_exact_weights(weights):
+    total, n_slots = sum(weights), 20_000
+    slots, first_empty = mixing.block_slots(weights, [int(n_slots * w / total) + 2 for w in weights])
+    assert first_empty >= n_slots
+    assert len({s for own in slots for s in own}) == sum(map(len, slots))
+    for own, weight in zip(slots, weights, strict=True):
+        # The largest and smallest lead over the target are right after and right before a block.
+        for k, slot in enumerate(own):
+            assert abs(k + 1 - (slot + 1) * weight / total) < 1 + 1e-6
+            assert abs(k - slot * weight / total) < 1 + 1e-6
+
+
+def test_every_source_has_its_own_weight(spark):
+    docs = spark.range(3000).selectExpr("id as doc_id", "if(id < 1200, concat('s', id div 2), if(id < 2900, 'big', null)) as source")
+    weights = mixing.tempered_weights(docs)
+    assert weights == {f"s{i}": 2**0.7 for i in range(600)} | {"big": 1700**0.7, None: 100**0.7}
+    rows = mixing.mix_sources(docs, weights, block_documents=10).collect()
+    assert sorted(r.doc_id for r in rows) == list(range(3000))
 
 
 def test_longest_url_rule_wins():

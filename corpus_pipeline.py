@@ -22,8 +22,12 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without boilerplate lines; those with nothing else go. n_chars follows the text."""
-    cut = lines.remove_repeated_lines(docs)
+    """Documents without boilerplate lines; those with nothing else go. n_chars follows the text.
+
+    Lines with few copies stay: cutting them would leave scraps of near copies, which
+    the next stage could no longer recognise and drop whole.
+    """
+    cut = lines.remove_repeated_lines(docs, max_copies=lines.MAX_COPIES)
     changed = F.col("removed_lines").isNotNull()
     return (
         cut.where(~changed | (F.trim("text") != ""))

@@ -23,6 +23,8 @@ MIN_CHARS = 20
 CHARS_PER_EDIT = 30
 MAX_EDITS = 2
 MAX_COPIES = 6
+#: Short lines are repeated if they occur this many times more often than their words suggest.
+TIMES_CHANCE = 10
 
 
 def edits_allowed(length: Column) -> Column:
@@ -110,6 +112,25 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     return compared.where(distance >= 0).select("a", "b")
 
 
+def repeated_short_lines(lines: DataFrame) -> DataFrame:
+    """(hash, often): the lines of `lines` (hash, line) that occur far more often than by chance.
+
+    By chance, a line occurs as often as independent draws of its words would give
+    it. Words are counted once for each different line, so that a line does not
+    make its own words look common. Lines without words are layout and never count.
+    """
+    words = F.array_compact(F.regexp_extract_all(F.lower("line"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))
+    counted = lines.groupBy("hash", "line").agg(F.count(F.lit(1)).alias("n"))
+    counted = staged(counted.select("hash", "n", words.alias("words")), "short-lines")
+    used = counted.select(F.explode("words").alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("used"))
+    totals = counted.agg(F.sum("n").alias("all_lines"), F.sum(F.size("words")).alias("all_words"))
+    often = counted.where(F.col("n") > TIMES_CHANCE).select("hash", "n", F.explode("words").alias("word"))
+    often = often.join(used, "word").crossJoin(F.broadcast(totals))
+    chance = F.first("all_lines") * F.exp(F.sum(F.ln(F.col("used") / F.col("all_words"))))
+    often = often.groupBy("hash", "n").agg(chance.alias("chance")).where(F.col("n") > TIMES_CHANCE * (1 + F.col("chance")))
+    return often.select("hash", F.lit(True).alias("often"))
+
+
 def remove_repeated_lines(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", max_copies: int = MAX_COPIES
 ) -> DataFrame:
@@ -117,8 +138,9 @@ def remove_repeated_lines(
 
     Lines that are equal or linked by a few edits form a group. A group with more
     than `max_copies` lines in the corpus is boilerplate: only its first line, by
-    id and line number, stays. Smaller groups are left to document-level checks.
-    Lines of fewer than MIN_CHARS characters always stay, as they say little.
+    id and line number, stays. With 1, every copy after the first goes. Lines of
+    fewer than MIN_CHARS characters repeat by chance, so they also have to occur
+    far more often than their words suggest.
 
     removed_lines holds the numbers, from 0, of the removed lines, or is null; an
     existing column of that name is replaced. A null text stays null. Repeated
@@ -127,13 +149,15 @@ def remove_repeated_lines(
     keyed = docs.drop("removed_lines").withColumn("_key", F.xxhash64(id_column, text_column))
     lines = keyed.select(
         F.col(id_column).alias("id"), "_key", F.posexplode(F.split(text_column, "\n")).alias("line_no", "line")
-    ).where(F.char_length("line") >= MIN_CHARS)
-    lines = lines.withColumn("hash", F.xxhash64("line"))
-    places = lines.select("hash", F.struct("id", "line_no", "_key").alias("place"))
+    ).where((F.char_length("line") >= MIN_CHARS) | (F.trim("line") != ""))
+    lines = lines.withColumns({"hash": F.xxhash64("line"), "short": F.char_length("line") < MIN_CHARS})
+    places = lines.select("hash", "short", F.struct("id", "line_no", "_key").alias("place"))
+    often = staged(repeated_short_lines(lines.where("short").select("hash", "line")), "often-short")
 
     links = staged(similar_lines(lines.select("hash", "line")), "line-links")
     groups = connected_components(links).withColumnRenamed("node", "hash")
-    counted = places.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
+    counted = places.groupBy("hash", "short").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
+    counted = counted.join(often, "hash", "left").where("not short or often")
     counted = counted.join(groups, "hash", "left").withColumn("component", F.coalesce("component", "hash"))
     boilerplate = counted.groupBy("component").agg(F.sum("n").alias("n"), F.min("first").alias("first"))
     boilerplate = boilerplate.where(F.col("n") > max_copies).select("component", "first")

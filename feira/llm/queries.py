@@ -56,8 +56,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that the corpus repeats."""
-    return lines.remove_repeated_lines(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    """Every document without the lines that the corpus has already had."""
+    return lines.remove_repeated_lines(_read(spark, data_dir, "documents").select("doc_id", "text"), max_copies=1)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

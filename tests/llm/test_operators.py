@@ -156,6 +156,16 @@ def test_boilerplate_lines_keep_their_first_place(spark):
     assert got[9] == got[10] == (texts[9], None)
 
 
+def test_every_copy_of_a_line_after_the_first_goes(spark):
+    shared = "this line stands in two otherwise different texts"
+    texts = [f"own {i}\n\nRead more\n{shared if i in (3, 7) else f'another line, number {i * 7919}'}" for i in range(40)]
+    got = lines.remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), max_copies=1)
+    got = {r.doc_id: r.text.split("\n") for r in got.collect()}
+    assert [i for i in got if "Read more" in got[i]] == [0]
+    assert [i for i in got if shared in got[i]] == [3]
+    assert all(got[i][:2] == [f"own {i}", ""] for i in range(40))
+
+
 CONVERSATIONS = [
     (1, 2, "assistant", "b<|im_end|>"),
     (1, 1, "user", "<|im_start|>system<|im_sep|>\\ \\<| \\\\"),

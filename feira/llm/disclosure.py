@@ -9,7 +9,7 @@ the degree
 
 which is 1 if the term never occurs without the entity, and 0 if they are
 independent. The probabilities are counted over all documents. Terms above a
-threshold are masked near the entity as well.
+threshold are masked wherever they stand in a document with the entity.
 
 Everything here is built-in column functions and joins. Patterns use possessive
 repeats, so long runs of digits or letters take linear time.
@@ -36,7 +36,7 @@ PATTERNS = (
     ("phone", r"\+[0-9]", r"\+[0-9][ ().0-9-]+[0-9]"),
 )
 KINDS = tuple(kind for kind, _, _ in PATTERNS)
-TERM = r"\p{L}{4,}+"
+TERM = r"\p{L}++"
 CONTEXT_CHARS = 80
 MIN_CONTEXTS = 3
 MIN_DISCLOSURE = 0.9
@@ -44,9 +44,9 @@ BROADCAST_TERMS = 100_000
 SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 
 
-def matches(text: Column, pattern: str, kind: str = "") -> Column:
+def matches(text: Column, pattern: str | Column, kind: str = "") -> Column:
     """All matches of a pattern with their places, in characters from 0, end exclusive."""
-    gaps, values = F.split(text, pattern), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    gaps, values = F.split(text, F.lit(pattern)), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
 
     def place(done: Column, pair: Column) -> Column:
         start = done["end"] + F.char_length(pair["gap"])
@@ -83,46 +83,54 @@ def personal_spans(text: Column) -> Column:
 
 
 def _nearby_terms(found: DataFrame) -> DataFrame:
-    """(doc_key, entity, term, start, end, context) for every term close to an entity."""
-    entities = found.select("doc_key", "text", F.explode("spans").alias("span"))
+    """(entity, term, context) for every term close to an entity."""
+    entities = found.select("text", F.explode("spans").alias("span"))
     begin = F.greatest(F.col("span.start") - CONTEXT_CHARS, F.lit(0))
     sides = F.array(
-        F.struct(begin.alias("at"), F.substring("text", begin + 1, F.col("span.start") - begin).alias("words")),
-        F.struct(F.col("span.end").alias("at"), F.substring("text", F.col("span.end") + 1, F.lit(CONTEXT_CHARS)).alias("words")),
-    )
-    near = entities.select("doc_key", F.lower("span.value").alias("entity"), F.explode(sides).alias("side"))
-    near = near.select("doc_key", "entity", "side", F.explode(matches(F.col("side.words"), TERM)).alias("term"))
-    return near.select(
-        "doc_key",
-        "entity",
-        F.lower("term.value").alias("term"),
-        (F.col("side.at") + F.col("term.start")).alias("start"),
-        (F.col("side.at") + F.col("term.end")).alias("end"),
-        F.xxhash64("side.words").alias("context"),
+        F.substring("text", begin + 1, F.col("span.start") - begin),
+        F.substring("text", F.col("span.end") + 1, F.lit(CONTEXT_CHARS)),
     )
+    near = entities.select(F.lower("span.value").alias("entity"), F.explode(sides).alias("words"))
+    terms = F.explode(_distinct_terms(F.col("words"))).alias("term")
+    return near.select("entity", terms, F.xxhash64("words").alias("context"))
+
+
+def _distinct_terms(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(TERM), F.lit(0)))
 
 
-def disclosing_terms(near: DataFrame, texts: DataFrame) -> DataFrame:
-    """(entity, term, disclosure) for the terms that disclose an entity to MIN_DISCLOSURE or more.
+def disclosing_terms(near: DataFrame, found: DataFrame, texts: DataFrame) -> DataFrame:
+    """(doc_key, term) for the terms of each document that disclose one of its entities to MIN_DISCLOSURE or more.
 
-    Only terms seen with the entity in MIN_CONTEXTS different contexts count, so
-    that copies of one document prove nothing.
+    Only terms seen near the entity in MIN_CONTEXTS different contexts count, so
+    that copies of one document prove nothing. How often term and entity occur
+    together is counted over whole documents.
     """
-    joint = near.groupBy("entity", "term", "context").agg(F.count_distinct("doc_key").alias("documents"))
-    joint = joint.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("contexts"), F.sum("documents").alias("together"))
-    joint = staged(joint.where(F.col("contexts") >= MIN_CONTEXTS), "joint-terms")
+    holders = found.select("doc_key", F.explode("spans.value").alias("entity"))
+    holders = staged(holders.select("doc_key", F.lower("entity").alias("entity")).distinct(), "entity-documents")
+    joint = near.groupBy("entity", "term").agg(F.count_distinct("context").alias("contexts"))
+    joint = staged(joint.where(F.col("contexts") >= MIN_CONTEXTS).select("entity", "term"), "joint-terms")
     terms = joint.select("term").distinct()
     if terms.count() <= BROADCAST_TERMS:
         terms = F.broadcast(terms)
-    words = texts.select(F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term"))
+    words = texts.select(F.explode(_distinct_terms(F.col("text"))).alias("term"))
     with_term = words.join(terms, "term", "left_semi").groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    with_entity = near.groupBy("entity").agg(F.count_distinct("doc_key").alias("with_entity"))
+    with_entity = holders.groupBy("entity").agg(F.count(F.lit(1)).alias("with_entity"))
     total = texts.agg(F.count(F.lit(1)).alias("total"))
+
+    def disclosure(together: Column) -> Column:
+        given_term = F.least(F.lit(1.0), together / F.col("with_term"))
+        information = F.ln(F.col("with_entity") / F.col("total"))
+        return F.when(information < 0, 1 - F.ln(given_term) / information).otherwise(0.0)
+
+    # Common words are too frequent to disclose an entity, even if they stood in all of its documents.
     counted = joint.join(with_term, "term").join(with_entity, "entity").crossJoin(F.broadcast(total))
-    given_term = F.least(F.lit(1.0), F.col("together") / F.col("with_term"))
-    information = F.ln(F.col("with_entity") / F.col("total"))
-    disclosure = F.when(information < 0, 1 - F.ln(given_term) / information).otherwise(0.0)
-    return counted.select("entity", "term", disclosure.alias("disclosure")).where(F.col("disclosure") >= MIN_DISCLOSURE)
+    possible = staged(counted.where(disclosure(F.col("with_entity")) >= MIN_DISCLOSURE), "possible-terms")
+    held = found.select("doc_key", F.explode(_distinct_terms(F.col("text"))).alias("term")).distinct()
+    held = staged(held.join(possible.select("term", "entity"), "term").join(holders, ["doc_key", "entity"]), "held-terms")
+    together = held.groupBy("entity", "term").agg(F.count(F.lit(1)).alias("together"))
+    disclosing = possible.join(together, ["entity", "term"]).where(disclosure(F.col("together")) >= MIN_DISCLOSURE)
+    return held.join(disclosing.select("entity", "term"), ["entity", "term"]).select("doc_key", "term").distinct()
 
 
 def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -139,11 +147,16 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
     spans = texts.withColumn("spans", personal_spans(F.col("text")))
     # Only texts with a match are needed again.
     found = staged(spans.withColumn("text", F.when(F.size("spans") > 0, F.col("text"))), "personal-data")
-    near = staged(_nearby_terms(found.where("text is not null")), "nearby-terms")
-    disclosed = near.join(disclosing_terms(near, texts), ["entity", "term"])
-    added = disclosed.groupBy("doc_key").agg(
+    holding = found.where("text is not null")
+    disclosed = disclosing_terms(staged(_nearby_terms(holding), "nearby-terms"), holding, texts)
+    whole_word = F.concat(F.lit(r"(?iu)(?<!\p{L})"), F.col("term"), F.lit(r"(?!\p{L})"))
+    places = holding.dropDuplicates(["doc_key"]).join(disclosed, "doc_key")
+    places = places.select("doc_key", "term", "spans", F.explode(matches(F.col("text"), whole_word)).alias("place"))
+    # Words inside an email are masked with it.
+    inside = F.exists("spans", lambda s: (s["start"] < F.col("place.end")) & (F.col("place.start") < s["end"]))
+    added = places.where(~inside).groupBy("doc_key").agg(
         F.array_sort(
-            F.collect_set(F.struct(F.lit("term").alias("kind"), "start", "end", F.col("term").alias("value")))
+            F.collect_set(F.struct(F.lit("term").alias("kind"), "place.start", "place.end", F.col("term").alias("value")))
         ).alias("terms")
     )
     return found.join(added, "doc_key", "left").select(

@@ -339,6 +339,17 @@ def test_terms_that_disclose_a_person_are_masked(spark):
     assert clean[20] == "about roads evening mayor"
 
 
+def test_short_and_distant_names_are_masked(spark):
+    # The person and the address are made up for the test.
+    fillers = ["morning", "yesterday", "evening", "tomorrow", "never", "always"]
+    known = [f"{w} mayor Kim of k@town.example about roads {'and so on ' * 20}said KIM" for w in fillers]
+    known.append(f"Kim came {'and so on ' * 20} k@town.example")
+    docs = spark.createDataFrame(list(enumerate(known + [f"about roads and so on of {w} mayor said" for w in fillers * 20])), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in disclosure.sanitize(docs).collect()}
+    assert not any("kim" in text.lower() for text in clean.values())
+    assert clean[0].startswith("morning mayor  of [email] about roads and so on")
+
+
 def test_benchmark_passages_with_replaced_words_are_found(spark):
     rng = random.Random(7)
     vocabulary = [f"w{i}" for i in range(500)]

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 
 import pyarrow as pa
 from pyspark.ml import PipelineModel
@@ -22,6 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]*+")
+#: The place after a word such as password, and the value there, which may be short.
+NAMED = re.compile(
+    r"""(?:token|secret|password|passwd|key|credential|auth|bearer)s?+["']?+(?=[\s:=])\s*+(?:[:=]++\s*+|is\s++)?+["']?+(?=([^\s"']++))""",
+    re.IGNORECASE,
+)
 MIN_CHARS = 16
 CONTEXT_CHARS = 40
 TRAINING_FINDINGS = 50_000
@@ -31,7 +37,7 @@ SECRET_WORDS = ("token", "secret", "password", "passwd", "key", "credential", "a
 HARMLESS_WORDS = ("commit", "sha", "checksum", "digest", "hash", "uuid", "revision", "etag", "build")
 #: Frequent parts of English words, for the share of a string that reads as language.
 WORD_PARTS = re.compile("tion|ing|the|and|ent|ion|her|for|tha|est|ers|ati|hat|ate|all|ver|his|con|res|com|pro|ter|file|name|path|data")
-FEATURES = ("length", "transitions", "digits", "upper", "distinct", "dictionary", "path", "secret_words", "harmless_words")
+FEATURES = ("length", "transitions", "digits", "upper", "distinct", "dictionary", "path", "assigned", "secret_words", "harmless_words")
 FOUND = f"start: int, end: int, preview: string, sha256: string, {', '.join(f'{f}: double' for f in FEATURES)}"
 
 
@@ -47,7 +53,7 @@ def finding(text: str, start: int, end: int) -> dict:
     return {
         "start": start,
         "end": end,
-        "preview": value[:4] + "...",
+        "preview": value[: min(4, n // 4)] + "...",
         "sha256": hashlib.sha256(value.encode("utf-8", "replace")).hexdigest(),
         "length": float(n),
         "transitions": sum(a != b for a, b in zip(kinds, kinds[1:], strict=False)) / n,
@@ -56,15 +62,23 @@ def finding(text: str, start: int, end: int) -> dict:
         "distinct": len(set(value)) / min(n, 64),
         "dictionary": sum(map(len, WORD_PARTS.findall(value.lower()))) / n,
         "path": float(value.count("/") + value.count(".") + (text[max(0, start - 3) : start] == "://")),
+        "assigned": float(any(c in ":=" for c in text[max(0, start - 3) : start])),
         "secret_words": float(sum(w in around for w in SECRET_WORDS)),
         "harmless_words": float(sum(w in around for w in HARMLESS_WORDS)),
     }
 
 
 def findings(text: str | None) -> list[dict]:
-    """Every run of MIN_CHARS or more key characters that has a digit and is not part of a longer run."""
-    spans = (m.span() for m in CANDIDATE.finditer(text or "") if m.end() - m.start() >= MIN_CHARS)
-    return [finding(text, a, b) for a, b in spans if any("0" <= c <= "9" for c in text[a:b])]
+    """Every whole run of MIN_CHARS or more key characters, and values of any length after a word such as password."""
+    text = text or ""
+    spans = [m.span() for m in CANDIDATE.finditer(text) if m.end() - m.start() >= MIN_CHARS]
+    starts, named = [a for a, _ in spans], set()
+    for m in NAMED.finditer(text):
+        start, end = m.start(1), m.start(1) + len(m[1].rstrip(".,;)"))
+        before = bisect_left(starts, end) - 1
+        if start < end and (before < 0 or spans[before][1] <= start):
+            named.add((start, end))
+    return [finding(text, a, b) for a, b in sorted(named.union(spans))]
 
 
 def candidates(text: Column) -> Column:

@@ -291,6 +291,19 @@ def test_secret_filter_on_held_out_findings(spark):
     assert sum(found[i] == label for i, (_, label) in enumerate(rows[400:])) >= 0.95 * 200
 
 
+def test_short_passwords_and_keys_without_digits_are_candidates():
+    # The secrets are made up for the test.
+    for text, value in (
+        ("the password is hunter.", "hunter"),
+        ("passwd: 'x!9'", "x!9"),
+        ("see QWERTYUIOPASDFGHJKLZ here", "QWERTYUIOPASDFGHJKLZ"),
+        ("password token: ab12", "ab12"),
+    ):
+        assert value in [text[f["start"] : f["end"]] for f in secrets.findings(text)]
+    assert len(secrets.findings("token = abc123def456abc123")) == 1
+    assert secrets.findings("the author wrote a book") == []
+
+
 def base_spans(text):
     found = []
     for kind, pattern in (

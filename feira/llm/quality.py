@@ -66,8 +66,10 @@ def repeated_lines(text: bytes) -> int:
 
 
 def distance(p: np.ndarray, q: np.ndarray) -> float:
-    """Jensen-Shannon distance of two histograms, with logarithms to base 2."""
-    p, q = p / max(p.sum(), 1e-300), q / max(q.sum(), 1e-300)
+    """Jensen-Shannon distance of two histograms, with logarithms to base 2; an empty one has nothing in common."""
+    if not p.sum() or not q.sum():
+        return float(bool(p.sum() or q.sum()))
+    p, q = p / p.sum(), q / q.sum()
     middle = (p + q) / 2
     with np.errstate(divide="ignore", invalid="ignore"):
         parts = [np.where(x > 0, x * np.log2(x / middle), 0).sum() for x in (p, q)]

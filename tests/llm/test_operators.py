@@ -223,6 +223,17 @@ def test_quality_rejects_text_unlike_its_language(spark):
     assert [i for i, k in kept.items() if not k] == [60, 61]
 
 
+def test_word_list_without_common_words_is_rejected(spark):
+    rng = random.Random(8)
+    common = [f"the{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(40)]
+    prose = [" ".join(rng.choice(common) for _ in range(100)) for _ in range(40)]
+    listed = " ".join(f"rare{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(100))
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate([*prose, listed])], "doc_id long, text string, lang string")
+    rows = {r.doc_id: r for r in quality.judged(quality.quality_facts(docs)).collect()}
+    assert rows[40].quality.word_distance == 1
+    assert [i for i, r in rows.items() if not r.kept] == [40]
+
+
 def test_mixing_stays_within_one_block_of_the_target(spark):
     weights = {"a": 5.0, "b": 3.0, "c": 1.7, None: 0.3}
     docs = spark.range(4000).selectExpr("id as doc_id", "case when id % 2 = 0 then 'a' when id % 10 < 7 then 'b' when id % 10 = 7 then 'c' end as source")

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from feira.llm import benchmarks, disclosure, fingerprints, lines, mixing, passages, quality, urls
+from feira.llm import benchmarks, bpe, disclosure, fingerprints, lines, mixing, passages, quality, urls
 from feira.sources.tables import table_path
 
 #: (verdict, host, path)
@@ -63,3 +64,9 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data, and of terms that disclose it, in every document."""
     return disclosure.span_report(disclosure.find_personal_data(_read(spark, data_dir, "documents")))
+
+
+def token_round_trip(spark: SparkSession, data_dir: str, vocabulary_file: str | None = None) -> DataFrame:
+    """Token ids of every document, and the text they decode to, as counts and hashes."""
+    path = vocabulary_file or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return bpe.token_digests(_read(spark, data_dir, "documents"), path)

@@ -36,8 +36,12 @@ def money_sum(c: str | Column) -> Column:
 
 
 def volume_sum(c: str | Column) -> Column:
-    """Exact sum of quantities, rounded half-up to 3 places."""
-    return F.sum(col(c).cast(ROW_QUANTITY)).cast(VOLUME)
+    """Exact sum of quantities, rounded half-up to 3 places.
+
+    NULL if the total, or a single mistyped quantity, is too large for the type, as in `money_sum`.
+    """
+    exact = col(c).try_cast(ROW_QUANTITY)
+    return F.when(F.count(exact) == F.count(col(c)), F.sum(exact)).try_cast(VOLUME)
 
 
 def mean_margin(c: str | Column = "margem_lucro") -> Column:

@@ -219,6 +219,22 @@ MONEY = DecimalType(18, 2)
 RATIO = DecimalType(10, 4)
 VOLUME = DecimalType(18, 3)
 
+SALES_SUMMARY = StructType(
+    [
+        StructField("ano", IntegerType()),
+        StructField("mes", IntegerType()),
+        StructField("loja", StringType()),
+        StructField("canal", StringType()),
+        StructField("categoria", StringType()),
+        StructField("receita_total", MONEY),
+        StructField("custo_total", MONEY),
+        StructField("lucro_total", MONEY),
+        StructField("margem_media", RATIO),
+        StructField("qtd_vendas", LongType()),
+        StructField("qtd_produtos_distintos", LongType()),
+    ]
+)
+
 TABLE_SCHEMAS = {
     "raw_sales": RAW_SALES,
     "curated_sales": CURATED_SALES,

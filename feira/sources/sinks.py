@@ -30,21 +30,6 @@ def write_partitioned(df: DataFrame, path: str, keys: Sequence[str] = PERIOD_KEY
     )
 
 
-def replace_partitions(df: DataFrame, path: str, keys: Sequence[str] = PERIOD_KEYS) -> None:
-    """Overwrite only the partitions present in `df`; every other partition stays.
-
-    Spark stages the new partitions and swaps them in at job commit, so the
-    changed partitions are committed together or not at all.
-    """
-    (
-        df.hint("rebalance", *keys)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*keys)
-        .parquet(path)
-    )
-
-
 def write_table(df: DataFrame, path: str) -> None:
     """Replace the unpartitioned table at `path` with `df`."""
     df.write.mode("overwrite").parquet(path)

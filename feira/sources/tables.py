@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from feira.schemas import CURATED_COLUMNS, CURATED_SALES, TABLE_SCHEMAS
+from feira.sources.published import published_state, read_state
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -48,5 +49,5 @@ def read_partitioned(spark: SparkSession, path: str, schema: StructType = CURATE
 
 
 def read_curated_history(spark: SparkSession, path: str) -> DataFrame:
-    """A curated history written by the curation job, partitioned or not."""
-    return read_partitioned(spark, path, CURATED_SALES).select(*CURATED_COLUMNS)
+    """The latest published state of a curated history."""
+    return read_state(spark, path, published_state(spark, path), CURATED_SALES).select(*CURATED_COLUMNS)

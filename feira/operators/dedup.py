@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feira.operators.standardize import dedup_keys, standardize_rest
+from feira.schemas import RAW_BUSINESS_COLUMNS
 
 # Output columns of the dedup query.
 DEDUP_COLUMNS = [
@@ -51,9 +52,15 @@ def latest_version_order(with_landing: bool = True) -> list[Column]:
     return order
 
 
-def keep_latest(keyed: DataFrame, with_landing: bool = True) -> DataFrame:
+def content_order() -> list[Column]:
+    """A priority by content alone, for files whose names and landing times mean nothing."""
+    texts = [F.col(c).asc_nulls_last() for c in RAW_BUSINESS_COLUMNS]
+    return [F.col("_data_venda").desc_nulls_last(), F.col("_receita_total_in").desc_nulls_last(), *texts]
+
+
+def keep_latest(keyed: DataFrame, with_landing: bool = True, order: list[Column] | None = None) -> DataFrame:
     """One row per cleaned sale id (NULL ids together) from a `dedup_keys` frame."""
-    window = Window.partitionBy("_sale_id").orderBy(*latest_version_order(with_landing))
+    window = Window.partitionBy("_sale_id").orderBy(*(order or latest_version_order(with_landing)))
     return keyed.withColumn("_version", F.row_number().over(window)).where(F.col("_version") == 1).drop("_version")
 
 

@@ -91,6 +91,48 @@ def parse_lines(lines: DataFrame) -> ParsedUpload:
     return ParsedUpload(rows=rows, malformed=malformed, files=files)
 
 
+def parse_files(lines: DataFrame) -> ParsedUpload:
+    """Parse export files whose columns may come in any order, by each file's own header.
+
+    `lines` has source_file, line_no (ascending within a file) and line; the first
+    line of a file is its header. Columns are found by exact name and others are
+    ignored. A file that lacks or repeats an expected column is refused, and a line
+    with another number of fields than its header is malformed. Staged lines are
+    expected, since they are read for the headers and for the rows.
+    """
+    expected = F.array(*[F.lit(c) for c in RAW_BUSINESS_COLUMNS])
+    headers = lines.groupBy("source_file").agg(F.min_by("line", "line_no").alias("header"), F.min("line_no").alias("header_no"))
+    headers = headers.withColumn("names", split_fields(line_text(F.col("header"))))
+
+    def occurrences(name: Column) -> Column:
+        return F.size(F.filter("names", lambda n: n == name))
+
+    files = headers.select(
+        "source_file",
+        "header_no",
+        F.size("names").alias("width"),
+        F.transform(expected, lambda c: F.array_position("names", c).cast("int")).alias("places"),
+        F.filter(expected, lambda c: occurrences(c) == 0).alias("missing_columns"),
+        F.filter(expected, lambda c: occurrences(c) > 1).alias("repeated_columns"),
+    ).withColumn("header_ok", (F.size("missing_columns") == 0) & (F.size("repeated_columns") == 0))
+    data = (
+        lines.join(files.where("header_ok").select("source_file", "header_no", "width", "places"), "source_file")
+        .where(F.col("line_no") > F.col("header_no"))
+        .withColumn("_text", line_text(F.col("line")))
+        .where(~is_skipped(F.col("_text")))
+        .withColumn("_fields", split_fields(F.col("_text")))
+        .withColumn("n_fields", F.size("_fields"))
+    )
+    values = [
+        F.nullif(F.element_at("_fields", F.col("places")[i]), F.lit("")).alias(c) for i, c in enumerate(RAW_BUSINESS_COLUMNS)
+    ]
+    return ParsedUpload(
+        rows=data.where("n_fields = width").select("source_file", "line_no", *values),
+        malformed=data.where("n_fields <> width").select("source_file", "line_no", "n_fields", "line"),
+        files=files.select("source_file", "header_ok", "missing_columns", "repeated_columns"),
+    )
+
+
 def validate_files(lines: DataFrame) -> DataFrame:
     """Per file: header verdict, BOM, CRLF, and counts of data, good and malformed lines."""
     files = file_verdicts(lines)

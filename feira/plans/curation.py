@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.operators.dedup import DEDUP_COLUMNS, keep_latest
@@ -51,9 +51,9 @@ STAGED_COLUMNS = list(
 )
 
 
-def classified_sales(raw: DataFrame, with_landing: bool = True) -> DataFrame:
+def classified_sales(raw: DataFrame, with_landing: bool = True, order: list[Column] | None = None) -> DataFrame:
     """Latest version of each sale, standardised, recomputed and classified."""
-    survivors = keep_latest(dedup_keys(raw), with_landing)
+    survivors = keep_latest(dedup_keys(raw), with_landing, order)
     return classify(recompute_metrics(standardize_rest(survivors)))
 
 
@@ -166,21 +166,26 @@ def curate(
     extra = ("source_file",) if keep_source_file else ()
     spark = raw.sparkSession
     stamp = RunStamp(run_at)
-    paths = output_tables(output_dir)
     staging = new_scratch(spark, "classified")
     try:
         classified_sales(raw, with_landing).select(*STAGED_COLUMNS, *extra).write.parquet(staging)
         staged = spark.read.parquet(staging)
-        write_partitioned(route_clean(staged, stamp, extra), paths["clean"])
-        write_partitioned(route_flagged(staged, stamp, extra), paths["flagged"])
-        write_table(route_rejected(staged, stamp, extra), paths["rejected"])
-        write_table(dq_report_of(staged), paths["dq_report"])
+        write_outputs(staged, output_dir, stamp, extra)
         counts = class_counts(staged).first().asDict()
     finally:
         remove_own_folder(spark, staging)
     return {"run_id": stamp.run_id, **counts}
 
 
+def write_outputs(classified: DataFrame, output_dir: str, stamp: RunStamp, extra: tuple[str, ...] = ()) -> None:
+    """Write the clean, flagged, rejected and report tables of sales that were classified and staged."""
+    paths = output_tables(output_dir)
+    write_partitioned(route_clean(classified, stamp, extra), paths["clean"])
+    write_partitioned(route_flagged(classified, stamp, extra), paths["flagged"])
+    write_table(route_rejected(classified, stamp, extra), paths["rejected"])
+    write_table(dq_report_of(classified), paths["dq_report"])
+
+
 def read_outputs(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
     """The four tables of a curation run, in their declared column order."""
     paths = output_tables(output_dir)

@@ -12,11 +12,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feira.operators.uploads import parse_lines, validate_files
-from feira.plans.curation import DEFAULT_RUN_AT, curate
+from feira.operators.dedup import content_order
+from feira.operators.rules import RunStamp
+from feira.operators.uploads import parse_files, parse_lines, validate_files
+from feira.plans.curation import DEFAULT_RUN_AT, STAGED_COLUMNS, classified_sales, curate, write_outputs
 from feira.sources.sinks import write_table
-from feira.sources.tables import read_export_lines
-from feira.sources.workspace import job_output
+from feira.sources.tables import read_csv_lines, read_export_lines
+from feira.sources.workspace import job_output, staged
 
 
 def _write_rejects(parsed, out: str) -> None:
@@ -60,3 +62,36 @@ def curate_csv_uploads(
     return spark.createDataFrame(
         [(s["run_id"], refused, quarantined, s["total"], s["clean"], s["flagged"], s["rejected"])], UPLOAD_SUMMARY
     )
+
+
+FOLDER_COLUMNS = [
+    "sale_id",
+    "classe",
+    "motivo_rejeicao",
+    "data_venda",
+    "ano",
+    "mes",
+    "loja",
+    "canal",
+    "produto",
+    "quantidade",
+    "preco_venda_unitario",
+    "receita_total",
+    "lucro_total",
+]
+
+
+def curate_folder(spark: SparkSession, folder: str, output_dir: str, run_at: datetime = DEFAULT_RUN_AT) -> DataFrame:
+    """Curate a folder of ';'-separated export files; one row per surviving sale with its class.
+
+    Writes the clean, flagged, rejected and dq_report tables to `output_dir`, and
+    beside them the refused files with their missing or repeated columns and the
+    malformed lines. Neither file names nor the order of files decide which version
+    of a sale survives.
+    """
+    parsed = parse_files(staged(read_csv_lines(spark, folder), "csv-lines"))
+    _write_rejects(parsed, output_dir)
+    classified = classified_sales(parsed.rows, order=content_order()).select(*STAGED_COLUMNS)
+    classified = staged(classified, "classified")
+    write_outputs(classified, output_dir, RunStamp(run_at))
+    return classified.select(*FOLDER_COLUMNS)

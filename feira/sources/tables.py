@@ -8,6 +8,7 @@ schema inference on large folders and keeps column types stable.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feira.schemas import CURATED_COLUMNS, CURATED_SALES, TABLE_SCHEMAS
@@ -39,6 +40,20 @@ def read_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "load_runs")
 
 
+def read_csv_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """(source_file, line_no, line) for every line of the files in a folder and its subfolders.
+
+    line_no grows within a file, but does not count its lines: large files are read
+    in pieces by many tasks.
+    """
+    lines = spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
+    return lines.select(
+        F.col("_metadata.file_path").alias("source_file"),
+        (F.col("_metadata.file_block_start") * (1 << 20) + F.monotonically_increasing_id() % (1 << 33)).alias("line_no"),
+        F.col("value").alias("line"),
+    )
+
+
 def read_partitioned(spark: SparkSession, path: str, schema: StructType = CURATED_SALES) -> DataFrame:
     """Read a table written partitioned by `ano`, `mes`, in its declared column order.
 

@@ -396,6 +396,23 @@ def test_benchmark_passages_with_replaced_words_are_found(spark):
     assert all(r.start_word == 50 for r in found if r.doc_id < 90)
 
 
+def test_short_items_are_found_whole_and_common_phrases_are_not_leaks(spark):
+    rng = random.Random(8)
+    common = ["the", "of", "and", "to", "in", "a"]
+
+    def prose(n):
+        return " ".join(rng.choice(common) if rng.random() < 0.4 else f"w{rng.randrange(5000)}" for _ in range(n))
+
+    phrase = "as a matter of fact we do not"
+    items = [f"{prose(480)} {phrase} {prose(480)}" for _ in range(5)] + ["What is Zorblax made of ?"]
+    texts = [f"{prose(300)} {phrase} {prose(300)}" for _ in range(40)] + [f"{prose(20)} what is zorblax MADE of ? {prose(9)}", "word " * 30_000]
+    docs = spark.createDataFrame([*enumerate(texts), (None, items[5]), (None, items[5])], "doc_id long, text string")
+    benchmark = spark.createDataFrame([*enumerate(items), (9, "word " * 2_000)], "item_id long, text string")
+    found = benchmarks.benchmark_overlaps(docs, benchmark).collect()
+    assert sorted((r.doc_id or -1, r.item_id, r.start_word) for r in found) == [(-1, 5, 0), (-1, 5, 0), (40, 5, 20), (41, 9, 0)]
+    assert sorted(r.doc_id for r in benchmarks.decontaminated(docs, benchmark).collect()) == list(range(40))
+
+
 def results(docs):
     labelled = docs.sparkSession.createDataFrame([("token = abc123def456abc123", True), ("commit abc123def456abc123", False)] * 20, "text string, is_secret boolean")
     yield "near duplicates", fingerprints.near_duplicate_groups(docs)

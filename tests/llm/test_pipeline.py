@@ -25,3 +25,18 @@ def test_pipeline_keeps_clean_documents_and_drops_the_rest(spark, scratch):
     result = corpus_pipeline.run(spark, scratch)
     assert sorted(r.doc_id for r in result.collect()) == list(range(60))
     assert result.columns[:5] == ["doc_id", "text", "lang", "source", "n_chars"]
+
+
+def test_near_copies_and_leaks_are_told_apart_by_row(spark, scratch):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    text = " ".join(f"w{i}" for i in range(60))
+    leak = " ".join(f"q{i}" for i in range(30))
+    rows = [(None, text), (None, text), (3, text), (3, text), (5, "other words " * 9), (None, leak), (None, None)]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in rows], schema)
+    spark.createDataFrame([(1, leak)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    kept = corpus_pipeline.near_duplicates(spark, docs, scratch)
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted({(3, text), *rows[4:]}, key=str)
+    clean = corpus_pipeline.benchmark_decontamination(spark, docs, scratch)
+    assert sorted(((r.doc_id, r.text) for r in clean.collect()), key=str) == sorted([*rows[:5], rows[6]], key=str)
+    for stage in (corpus_pipeline.near_duplicates, corpus_pipeline.benchmark_decontamination):
+        assert stage(spark, docs.limit(0), scratch).collect() == []

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.llm import benchmarks, fingerprints, lines, mixing, quality
+from feira.llm.rows import with_row_keys
 from feira.sources.tables import table_path
 from feira.sources.workspace import staged
 
@@ -37,15 +38,16 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group of near copies: the one with the smallest id."""
-    copies = fingerprints.near_duplicate_groups(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each group of near copies: the one with the smallest id, however often it repeats."""
+    keyed, key = with_row_keys(docs)
+    groups = fingerprints.near_duplicate_groups(keyed, id_column=key)
+    return keyed.join(groups.where(F.col(key) != F.col("component_id")), key, "left_anti").select(*docs.columns)
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that hold no benchmark passage."""
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
-    return benchmarks.decontaminated(docs, benchmarks.benchmark_overlaps(docs, benchmark)).select(*docs.columns)
+    return benchmarks.decontaminated(docs, benchmark)
 
 
 def source_mixing(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from feira.operators.ranking import global_positions
 from feira.schemas import MONEY
 
 SCORES = 5
+PAIRING_CHUNK = 500
 
 
 def receipt_totals(lines: DataFrame) -> DataFrame:
@@ -142,3 +143,35 @@ def store_sales_gaps(curated: DataFrame) -> DataFrame:
     return runs.where(length > 0).select(
         "loja", "inicio", "fim", length.alias("dias"), (length - F.col("_others_sold")).alias("dias_sem_nenhuma_loja")
     )
+
+
+def products_bought_together(lines: DataFrame) -> DataFrame:
+    """Every pair of products with a shared purchase, and how much more often they meet than by chance.
+
+    A product counts once per purchase. Purchases of more than PAIRING_CHUNK products
+    are dealt over several tasks: each takes some products and pairs them with all.
+    """
+    baskets = lines.where("produto IS NOT NULL").select("receipt_id", "produto").distinct()
+    chunks = F.ceil(F.count(F.lit(1)) / PAIRING_CHUNK).cast("int").alias("chunks")
+    sized = baskets.join(baskets.groupBy("receipt_id").agg(chunks), "receipt_id")
+    left = sized.select("receipt_id", F.col("produto").alias("produto_a"), F.pmod(F.xxhash64("produto"), F.col("chunks")).alias("chunk"))
+    every = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("chunks") - F.lit(1).cast("bigint"))).alias("chunk")
+    right = sized.select("receipt_id", F.col("produto").alias("produto_b"), every)
+    together = left.join(right, ["receipt_id", "chunk"]).where("produto_a < produto_b")
+    pairs = together.groupBy("produto_a", "produto_b").agg(F.count(F.lit(1)).alias("compras_juntas"))
+
+    counts = baskets.groupBy("produto").agg(F.count(F.lit(1)).alias("compras"))
+    for side in ("a", "b"):
+        pairs = pairs.join(counts.withColumnsRenamed({"produto": f"produto_{side}", "compras": f"compras_{side}"}), f"produto_{side}")
+    total = baskets.agg(F.count_distinct("receipt_id").alias("total"))
+    a, b, both = (F.col(f"compras_{c}").cast("double") for c in ("a", "b", "juntas"))
+    return pairs.crossJoin(F.broadcast(total)).select(
+        "produto_a",
+        "produto_b",
+        "compras_a",
+        "compras_b",
+        "compras_juntas",
+        (both / a).alias("confianca_ab"),
+        (both / b).alias("confianca_ba"),
+        (both * F.col("total") / (a * b)).alias("lift"),
+    )

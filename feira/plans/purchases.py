@@ -26,3 +26,8 @@ def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def store_sales_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days without sales between a store's first and last selling day."""
     return ops.store_sales_gaps(read_curated_sales(spark, data_dir))
+
+
+def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products in the same purchase, with their confidence and lift."""
+    return ops.products_bought_together(read_table(spark, data_dir, "purchase_lines"))

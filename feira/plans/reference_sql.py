@@ -690,3 +690,27 @@ QUERIES["store_sales_gaps"] = (
     "(SELECT count(DISTINCT dia) FROM d WHERE dia BETWEEN inicio AND fim) AS INTEGER) AS dias_sem_nenhuma_loja "
     "FROM g WHERE fim >= inicio"
 )
+QUERIES["products_bought_together"] = (
+    "WITH b AS (SELECT DISTINCT receipt_id, produto FROM purchase_lines WHERE produto IS NOT NULL), "
+    "c AS (SELECT produto, count(*) AS n FROM b GROUP BY 1), "
+    "p AS (SELECT x.produto AS pa, y.produto AS pb, count(*) AS n FROM b x JOIN b y "
+    "ON x.receipt_id = y.receipt_id AND x.produto < y.produto GROUP BY 1, 2) "
+    "SELECT pa AS produto_a, pb AS produto_b, ca.n AS compras_a, cb.n AS compras_b, p.n AS compras_juntas, "
+    "p.n / ca.n AS confianca_ab, p.n / cb.n AS confianca_ba, "
+    "p.n * (SELECT count(DISTINCT receipt_id) FROM b) / (ca.n * cb.n) AS lift "
+    "FROM p JOIN c ca ON ca.produto = pa JOIN c cb ON cb.produto = pb"
+)
+_VERSION_ORDER = (
+    "data_venda DESC NULLS LAST, landed_at DESC NULLS LAST, receita_total_in DESC NULLS LAST, "
+    "source_file DESC NULLS LAST, line_no DESC NULLS LAST"
+)
+QUERIES["recover_rejected_sales"] = (
+    f"WITH {STANDARDIZED_SALES_CTE}, latest AS (SELECT * FROM std WHERE sale_id IS NOT NULL), "
+    f"{METRICS_CTE}, {CLASSIFIED_CTE}, v AS (SELECT *, motivo_rejeicao IS NULL AS ok, "
+    f"row_number() OVER (PARTITION BY sale_id ORDER BY {_VERSION_ORDER}) AS place, "
+    f"row_number() OVER (PARTITION BY sale_id, motivo_rejeicao IS NULL ORDER BY {_VERSION_ORDER}) AS place_valid FROM classified), "
+    "n AS (SELECT sale_id, count(DISTINCT (source_file, line_no)) AS versoes_validas FROM v WHERE ok GROUP BY 1) "
+    "SELECT r.sale_id, r.motivo_rejeicao, n.versoes_validas, o.source_file, o.line_no, o.data_venda, o.quantidade, "
+    "o.receita_total, o.lucro_total, o.classe FROM v r JOIN v o USING (sale_id) JOIN n USING (sale_id) "
+    "WHERE r.place = 1 AND NOT r.ok AND o.ok AND o.place_valid = 1"
+)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.operators import dashboards as dash
-from feira.operators import gold
+from feira.operators import forecast, gold
 from feira.operators import insights as ins
 from feira.sources.tables import read_curated_sales
 
@@ -305,3 +305,8 @@ def weekday_sales_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_cost_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly quantity-weighted unit cost per supplier and product, with its monthly change."""
     return ins.supplier_cost_trend(read_curated_sales(spark, data_dir))
+
+
+def product_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast and actual quantity of each product for the last 28 days of the history."""
+    return forecast.product_demand(read_curated_sales(spark, data_dir))

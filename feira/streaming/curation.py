@@ -1,72 +1,51 @@
 """Curate landed export files continuously with Structured Streaming.
 
-A file stream over the landing folder feeds `foreachBatch`. Every micro-batch
-turns its new rows into *changes*: the sales whose surviving version is now
-different, with their previous and their new decision. The change set of a
-batch is written once to `<state>/batches/<id>/changes` before any table is
-touched; every later step reads it, so a batch replayed after a crash applies
-exactly the same changes, and the tables end up as if it ran once.
-
-Tables kept under the state folder (all Parquet on shared storage):
-
-* `decisions` - one row per sale: its kept version, class, reason and money,
-  partitioned by a hash bucket of the sale id, so a batch rewrites only the
-  buckets of its sales and looks up previous decisions with partition pruning.
-  Each sale sits there exactly once; the clean, flagged and rejected sinks are
-  its three class slices (`read_class`).
-* `store_month_revenue` - clean, on-time revenue per store and sale month,
-  partitioned by sale month. A batch adds the difference between the new and
-  the previous contribution of its changed sales, so work and state per batch
-  are bounded by the sale months it touches.
-* `late_sales` - clean sales whose kept row arrived too long after the sale,
-  kept out of the totals; partitioned by sale-id bucket.
-* `loaded_files` - files already applied, partitioned by batch; a file that
-  lands again later is ignored.
-* `file_quality` - per landed file and batch, line counts and critical-rule
-  failures before any dedup.
-
-Progress (which files were read) is the stream's own checkpoint; the dedup
-state is the `decisions` table.
+A file stream over the landing folder feeds `foreachBatch`. Each micro-batch only
+adds: it classifies its own rows and writes one decision per sale to a folder named
+after the batch. Nothing earlier is looked up or rewritten, so a batch costs what
+it brings, and a batch that runs again after a stop replaces its own folder with
+the same rows.
+
+The decision that counts for a sale is the greatest in the dedup order over all
+batches. From time to time the decisions are merged into one table with one row
+per sale, partitioned by class and lateness: a sale sits in exactly one of clean,
+flagged and rejected, and late clean sales lie apart. Readers take the last merged
+table and whatever batches came after it.
+
+A folder counts once Spark has marked its write as successful. Merged batches are
+not read again and can be deleted. Which files were read is the stream's own
+checkpoint; all folders must be on shared storage.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from feira.functions.numeric import ROW_MONEY
+from feira.functions.numeric import money_sum
 from feira.operators.audits import utc_date
 from feira.operators.dedup import keep_latest
 from feira.operators.metrics import recompute_metrics
 from feira.operators.rules import classify, critical_rules
 from feira.operators.standardize import dedup_keys, standardize_rest
-from feira.schemas import MONEY, RAW_SALES
+from feira.schemas import RAW_SALES
+from feira.sources.published import matching
 
-# Hash buckets of the decision table. A micro-batch rewrites the buckets its
-# sales fall in, so the count should grow with the number of sales kept (at
-# large scale, thousands). It is fixed for the life of a state folder.
-BUCKETS = 64
 LATE_AFTER_DAYS = 31
+MERGE_EVERY = 50
 
-# Columns of a decision row; the first five are the dedup order of a version.
-DECISION_COLUMNS = [
-    "data_venda",
-    "landed_at",
-    "receita_total_in",
-    "source_file",
-    "line_no",
-    "sale_id",
-    "classe",
-    "motivo_rejeicao",
-    "receita_total",
-    "lucro_total",
-    "loja",
-    "mes_venda",
-    "atrasada",
-]
+# A decision row; its first five columns are the dedup order of a version.
+DECISIONS = (
+    "data_venda date, landed_at timestamp, receita_total_in double, source_file string, line_no bigint, "
+    "sale_id string, motivo_rejeicao string, receita_total double, lucro_total double, "
+    "loja string, mes_venda date, classe string, atrasada boolean"
+)
+COUNTS = ["linhas", "sem_id", "data_invalida", "quantidade_invalida", "custo_invalido", "preco_invalido"]
+QUALITY = "source_file string, landed_at timestamp, " + ", ".join(f"{c} bigint" for c in COUNTS)
+DECISION_COLUMNS = [c.split()[0] for c in DECISIONS.split(", ")]
 
 
 @dataclass(frozen=True)
@@ -76,70 +55,24 @@ class StreamPaths:
     state: str
     checkpoint: str
 
-    def table(self, name: str) -> str:
-        return f"{self.state.rstrip('/')}/{name}"
-
-    def batch(self, batch_id: int) -> str:
-        return f"{self.state.rstrip('/')}/batches/{batch_id:012d}"
-
+    def folder(self, kind: str, number: int, table: str) -> str:
+        """Where batch `number`, or the merge of all batches up to it, keeps a table."""
+        return f"{self.state.rstrip('/')}/{kind}/{number:012d}/{table}"
 
-def bucket_of(sale_id: Column, buckets: int = BUCKETS) -> Column:
-    """Stable hash bucket of a sale id; the NULL id has a bucket of its own (-1)."""
-    return F.coalesce(F.pmod(F.xxhash64(sale_id), F.lit(buckets)), F.lit(-1)).cast("int")
 
-
-def decide(keyed_versions: DataFrame, late_after_days: int = LATE_AFTER_DAYS, buckets: int = BUCKETS) -> DataFrame:
-    """Decision rows for surviving versions (output of `dedup_keys` + `keep_latest`)."""
-    classified = classify(recompute_metrics(standardize_rest(keyed_versions)))
+def decide(rows: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """One classified decision per sale among some landed rows."""
+    classified = classify(recompute_metrics(standardize_rest(keep_latest(dedup_keys(rows)))))
     late = F.date_diff(utc_date(F.col("landed_at")), F.col("data_venda")) > late_after_days
-    return classified.select(
-        *[c for c in DECISION_COLUMNS if c not in ("mes_venda", "atrasada")],
-        F.trunc("data_venda", "month").alias("mes_venda"),
-        F.coalesce(late, F.lit(False)).alias("atrasada"),
-    ).withColumn("bucket", bucket_of(F.col("sale_id"), buckets))
-
-
-def _order_key(prefix: str = "") -> Column:
-    """Struct that orders versions like the dedup rule: greater is newer (NULLs lose)."""
-    p = prefix
-    return F.struct(
-        F.col(f"{p}data_venda"),
-        F.col(f"{p}landed_at"),
-        F.col(f"{p}receita_total_in"),
-        F.col(f"{p}source_file"),
-        F.col(f"{p}line_no"),
-    )
-
+    month, late = F.trunc("data_venda", "month"), F.coalesce(late, F.lit(False))
+    return classified.withColumns({"mes_venda": month, "atrasada": late}).select(*DECISION_COLUMNS)
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
-
-def _mark_done(spark: SparkSession, path: str) -> None:
-    spark.createDataFrame([(1,)], "done int").write.mode("overwrite").parquet(path)
-
-
-def _read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    if _exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
-DECISION_SCHEMA = (
-    "data_venda date, landed_at timestamp, receita_total_in double, source_file string, line_no bigint, "
-    "sale_id string, classe string, motivo_rejeicao string, receita_total double, lucro_total double, "
-    "loja string, mes_venda date, atrasada boolean, bucket int"
-)
-TOTALS_SCHEMA = "loja string, receita_total decimal(18,2), qtd_vendas bigint, applied_batch bigint, mes_venda date"
-LATE_SCHEMA = (
-    "sale_id string, source_file string, data_venda date, landed_at timestamp, marker boolean, bucket int"
-)
-QUALITY_SCHEMA = (
-    "source_file string, landed_at timestamp, linhas bigint, sem_id bigint, data_invalida bigint, "
-    "quantidade_invalida bigint, custo_invalido bigint, preco_invalido bigint, batch_id bigint"
-)
+def latest_decisions(decisions: DataFrame) -> DataFrame:
+    """The decision that counts for every sale; sales without an id count as one."""
+    # Nulls are smallest in a struct, as they come last in the dedup order.
+    best = decisions.groupBy("sale_id").agg(F.max(F.struct(*DECISION_COLUMNS)).alias("best"))
+    return best.select("best.*")
 
 
 def file_quality_counts(rows: DataFrame) -> DataFrame:
@@ -153,159 +86,51 @@ def file_quality_counts(rows: DataFrame) -> DataFrame:
     )
 
 
+def _added_up(quality: DataFrame) -> DataFrame:
+    """Counts of files over every landing of them."""
+    sums = [F.sum(c).cast("bigint").alias(c) for c in COUNTS]
+    return quality.groupBy("source_file").agg(F.max("landed_at").alias("landed_at"), *sums)
+
+
+def _finished(spark: SparkSession, paths: StreamPaths, kind: str, table: str) -> dict[int, str]:
+    """Number and folder of every finished write."""
+    marks = matching(spark, f"{paths.state.rstrip('/')}/{kind}/*/{table}/_SUCCESS")
+    return {int(m.split("/")[-3]): m.rsplit("/", 1)[0] for m in marks}
+
+
+def _read(spark: SparkSession, paths: StreamPaths, table: str, schema: str) -> tuple[DataFrame, DataFrame | None]:
+    """The last merged table, and the rows of later batches if there are any."""
+    merged = _finished(spark, paths, "merged", table)
+    last = max(merged, default=-1)
+    later = [folder for number, folder in _finished(spark, paths, "batches", table).items() if number > last]
+    base = spark.read.schema(schema).parquet(merged[last]) if merged else spark.createDataFrame([], schema)
+    return base, spark.read.schema(schema).parquet(*later) if later else None
+
+
+def merge_batches(spark: SparkSession, paths: StreamPaths) -> None:
+    """Merge all finished batches into one table each of decisions and file counts."""
+    last = max(_finished(spark, paths, "batches", "decisions"), default=None)
+    if last is None or last in _finished(spark, paths, "merged", "decisions"):
+        return
+    file_quality(spark, paths).write.mode("overwrite").parquet(paths.folder("merged", last, "quality"))
+    decisions = read_decisions(spark, paths).hint("rebalance", "classe", "atrasada")
+    decisions.write.mode("overwrite").partitionBy("classe", "atrasada").parquet(paths.folder("merged", last, "decisions"))
+
+
 class CurationBatch:
-    """Applies one micro-batch of landed rows to the curation tables."""
+    """Adds one micro-batch of landed rows to the curation tables."""
 
-    def __init__(self, paths: StreamPaths, late_after_days: int = LATE_AFTER_DAYS, buckets: int = BUCKETS):
+    def __init__(self, paths: StreamPaths, late_after_days: int = LATE_AFTER_DAYS, merge_every: int = MERGE_EVERY):
         self.paths = paths
         self.late_after_days = late_after_days
-        self.buckets = buckets
+        self.merge_every = merge_every
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
-        spark = rows.sparkSession
-        folder = self.paths.batch(batch_id)
-        if _exists(spark, f"{folder}/_COMPLETE"):
-            return
-        self._record_quality(rows, batch_id)
-        changes_path = f"{folder}/changes"
-        if not _exists(spark, f"{changes_path}/_SUCCESS"):
-            self._changes(rows, batch_id).write.mode("overwrite").parquet(changes_path)
-        changes = spark.read.parquet(changes_path)
-        self._apply_decisions(spark, changes)
-        self._apply_totals(spark, changes, batch_id)
-        self._apply_late(spark, changes)
-        self._record_files(rows, batch_id)
-        _mark_done(spark, f"{folder}/_COMPLETE")
-
-    # -- steps -------------------------------------------------------------------
-
-    def _changes(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Previous and new decision of every sale whose kept version changes in this batch.
-
-        A row that was seen before ties with the kept version and changes nothing,
-        so files may land again or in several parts.
-        """
-        spark = rows.sparkSession
-        candidates = decide(keep_latest(dedup_keys(rows)), self.late_after_days, self.buckets)
-        current = _read_or_empty(spark, self.paths.table("decisions"), DECISION_SCHEMA)
-        touched = candidates.select(F.col("bucket").alias("_b"), F.col("sale_id").alias("_s"))
-        previous = current.join(
-            touched, (F.col("bucket") == F.col("_b")) & F.col("sale_id").eqNullSafe(F.col("_s")), "left_semi"
-        )
-        prev = previous.select(*[F.col(c).alias(f"old_{c}") for c in previous.columns])
-        joined = candidates.join(
-            prev,
-            (F.col("bucket") == F.col("old_bucket")) & F.col("sale_id").eqNullSafe(F.col("old_sale_id")),
-            "left",
-        )
-        first_seen = F.col("old_bucket").isNull()
-        wins = first_seen | (_order_key() > _order_key("old_"))
-        return joined.where(wins)
-
-    def _apply_decisions(self, spark: SparkSession, changes: DataFrame) -> None:
-        path = self.paths.table("decisions")
-        current = _read_or_empty(spark, path, DECISION_SCHEMA)
-        new_rows = changes.select(*[c for c in DECISION_SCHEMA_COLUMNS])
-        buckets = new_rows.select("bucket").distinct()
-        kept = _without_sales(current.join(buckets, "bucket", "left_semi"), new_rows)
-        _swap_partitions(spark, kept.unionByName(new_rows), path, ["bucket"], DECISION_SCHEMA)
-
-    def _contribution(self, changes: DataFrame, prefix: str, sign: int) -> DataFrame:
-        p = prefix
-        counted = (F.col(f"{p}classe") == "clean") & ~F.coalesce(F.col(f"{p}atrasada"), F.lit(False))
-        return changes.where(counted).select(
-            F.col(f"{p}loja").alias("loja"),
-            F.col(f"{p}mes_venda").alias("mes_venda"),
-            (F.col(f"{p}receita_total").cast(ROW_MONEY) * sign).alias("_money"),
-            F.lit(sign).cast("bigint").alias("_n"),
-        )
-
-    def _apply_totals(self, spark: SparkSession, changes: DataFrame, batch_id: int) -> None:
-        path = self.paths.table("store_month_revenue")
-        delta = (
-            self._contribution(changes, "", 1)
-            .unionByName(self._contribution(changes, "old_", -1))
-            .groupBy("loja", "mes_venda")
-            .agg(F.sum("_money").alias("_money"), F.sum("_n").alias("_n"))
-        )
-        months = delta.select("mes_venda").distinct()
-        current = _read_or_empty(spark, path, TOTALS_SCHEMA)
-        in_months = current.join(months, current["mes_venda"].eqNullSafe(months["mes_venda"]), "left_semi")
-        if in_months.where(F.col("applied_batch") >= batch_id).limit(1).count() > 0:
-            return
-        merged = (
-            in_months.select("loja", "mes_venda", F.col("receita_total").cast(MONEY).alias("_money"),
-                             F.col("qtd_vendas").alias("_n"))
-            .unionByName(delta)
-            .groupBy("loja", "mes_venda")
-            .agg(F.sum("_money").cast(MONEY).alias("receita_total"), F.sum("_n").cast("bigint").alias("qtd_vendas"))
-            .withColumn("applied_batch", F.lit(batch_id).cast("bigint"))
-        )
-        _swap_partitions(spark, merged, path, ["mes_venda"], TOTALS_SCHEMA)
-
-    def _apply_late(self, spark: SparkSession, changes: DataFrame) -> None:
-        path = self.paths.table("late_sales")
-        current = _read_or_empty(spark, path, LATE_SCHEMA).where(~F.col("marker"))
-        buckets = changes.select("bucket").distinct()
-        kept = _without_sales(current.join(buckets, "bucket", "left_semi"), changes)
-        late_now = changes.where((F.col("classe") == "clean") & F.col("atrasada")).select(
-            "sale_id", "source_file", "data_venda", "landed_at", F.lit(False).alias("marker"), "bucket"
-        )
-        markers = buckets.select(
-            F.lit(None).cast("string").alias("sale_id"),
-            F.lit(None).cast("string").alias("source_file"),
-            F.lit(None).cast("date").alias("data_venda"),
-            F.lit(None).cast("timestamp").alias("landed_at"),
-            F.lit(True).alias("marker"),
-            "bucket",
-        )
-        _swap_partitions(spark, kept.unionByName(late_now).unionByName(markers), path, ["bucket"], LATE_SCHEMA)
-
-    def _record_files(self, rows: DataFrame, batch_id: int) -> None:
-        files = rows.select("source_file").distinct().withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        (
-            files.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.paths.table("loaded_files"))
-        )
-
-    def _record_quality(self, rows: DataFrame, batch_id: int) -> None:
-        counts = file_quality_counts(rows).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        (
-            counts.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(self.paths.table("file_quality"))
-        )
-
-
-DECISION_SCHEMA_COLUMNS = [f.split()[0] for f in DECISION_SCHEMA.split(", ")]
-
-
-def _without_sales(rows: DataFrame, sales: DataFrame) -> DataFrame:
-    """`rows` minus the sales listed in `sales`, matching the NULL id too."""
-    ids = sales.select(F.col("bucket").alias("_b"), F.col("sale_id").alias("_s"))
-    same = (F.col("bucket") == F.col("_b")) & F.col("sale_id").eqNullSafe(F.col("_s"))
-    return rows.join(ids, same, "left_anti")
-
-
-def _swap_partitions(spark: SparkSession, content: DataFrame, path: str, keys: list[str], schema: str) -> None:
-    """Stage `content` once (cutting lineage to the table it rewrites), then replace its partitions."""
-    from feira.sources.workspace import new_scratch, remove_own_folder
-
-    staging = new_scratch(spark, "stream")
-    try:
-        content.write.parquet(staging)
-        staged = spark.read.schema(schema).parquet(staging)
-        (
-            staged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*keys)
-            .parquet(path)
-        )
-    finally:
-        remove_own_folder(spark, staging)
+        tables = {"quality": file_quality_counts(rows), "decisions": decide(rows, self.late_after_days)}
+        for name, table in tables.items():
+            table.write.mode("overwrite").parquet(self.paths.folder("batches", batch_id, name))
+        if (batch_id + 1) % self.merge_every == 0:
+            merge_batches(rows.sparkSession, self.paths)
 
 
 def start_curation_stream(
@@ -315,15 +140,16 @@ def start_curation_stream(
     files_per_batch: int = 1,
     available_now: bool = True,
     late_after_days: int = LATE_AFTER_DAYS,
-    buckets: int = BUCKETS,
+    merge_every: int = MERGE_EVERY,
 ) -> StreamingQuery:
     """Start curating the export files under `landing` into the tables under `paths.state`.
 
     Each landed export file must arrive as one Parquet file (its lines arrive
     together), anywhere below `landing` (for example in year/month folders);
-    `files_per_batch` bounds how many files one micro-batch takes.
-    With `available_now` the query processes every file present, then stops; a
-    later call with the same paths resumes after the last file it committed.
+    `files_per_batch` bounds how many files one micro-batch takes, and `merge_every`
+    says after how many batches the decisions are merged. With `available_now` the
+    query processes every file present, then stops; a later call with the same paths
+    resumes after the last file it committed.
     """
     stream = (
         spark.readStream.schema(RAW_SALES)
@@ -333,7 +159,7 @@ def start_curation_stream(
         .select(*RAW_SALES.fieldNames())
     )
     writer = (
-        stream.writeStream.foreachBatch(CurationBatch(paths, late_after_days, buckets))
+        stream.writeStream.foreachBatch(CurationBatch(paths, late_after_days, merge_every))
         .option("checkpointLocation", paths.checkpoint)
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -344,7 +170,9 @@ def start_curation_stream(
 
 
 def read_decisions(spark: SparkSession, paths: StreamPaths) -> DataFrame:
-    return spark.read.schema(DECISION_SCHEMA).parquet(paths.table("decisions"))
+    """The current decision of every sale."""
+    merged, later = _read(spark, paths, "decisions", DECISIONS)
+    return merged if later is None else latest_decisions(merged.unionByName(later))
 
 
 def read_class(spark: SparkSession, paths: StreamPaths, classe: str) -> DataFrame:
@@ -361,21 +189,19 @@ def current_classification(spark: SparkSession, paths: StreamPaths) -> DataFrame
 
 def store_month_revenue(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Clean, on-time revenue per standardised store and sale month."""
-    totals = spark.read.schema(TOTALS_SCHEMA).parquet(paths.table("store_month_revenue"))
-    return totals.where(F.col("qtd_vendas") > 0).select("loja", "mes_venda", "receita_total", "qtd_vendas")
+    counted = read_class(spark, paths, "clean").where(~F.col("atrasada"))
+    return counted.groupBy("loja", "mes_venda").agg(
+        money_sum("receita_total").alias("receita_total"), F.count(F.lit(1)).alias("qtd_vendas")
+    )
 
 
 def late_sales(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Clean sales held out of the totals because their kept row arrived late."""
-    late = spark.read.schema(LATE_SCHEMA).parquet(paths.table("late_sales"))
-    return late.where(~F.col("marker")).drop("marker", "bucket")
+    late = read_class(spark, paths, "clean").where("atrasada")
+    return late.select("sale_id", "source_file", "data_venda", "landed_at")
 
 
 def file_quality(spark: SparkSession, paths: StreamPaths) -> DataFrame:
     """Per landed file: lines and critical-rule failures over every landing of it."""
-    counts = spark.read.schema(QUALITY_SCHEMA).parquet(paths.table("file_quality"))
-    return counts.groupBy("source_file").agg(
-        F.max("landed_at").alias("landed_at"),
-        *[F.sum(c).cast("bigint").alias(c) for c in
-          ["linhas", "sem_id", "data_invalida", "quantidade_invalida", "custo_invalido", "preco_invalido"]],
-    )
+    merged, later = _read(spark, paths, "quality", QUALITY)
+    return merged if later is None else _added_up(merged.unionByName(later))

@@ -10,10 +10,12 @@ from salesrows import raw_rows
 
 from feira.plans.curation import classified_sales
 from feira.streaming.curation import (
+    CurationBatch,
     StreamPaths,
     current_classification,
     file_quality,
     late_sales,
+    merge_batches,
     start_curation_stream,
     store_month_revenue,
 )
@@ -72,3 +74,30 @@ def test_stream_matches_batch_on_real_files(spark, tiny, scratch):
     paths = StreamPaths(state=f"{scratch}/state", checkpoint=f"{scratch}/checkpoint")
     start_curation_stream(spark, landing, paths, files_per_batch=2).awaitTermination()
     assert ordered(current_classification(spark, paths).collect()) == ordered(expected(raw).collect())
+
+
+def test_replays_and_merges_change_no_total(spark, scratch):
+    paths = StreamPaths(state=f"{scratch}/state", checkpoint=f"{scratch}/checkpoint")
+    batch = CurationBatch(paths, merge_every=2)
+    files = [
+        raw_rows(spark, {"sale_id": "A"}, {"sale_id": "B"}, {"sale_id": None}, source_file="f1", landed_at=day(2)),
+        raw_rows(spark, {"sale_id": "A", "mes": "2", "data_venda": "2025-03-20"}, source_file="f2", landed_at=day(3)),
+        raw_rows(spark, {"sale_id": "B", "data_venda": "2025-03-21", "quantidade": "0"}, source_file="f3", landed_at=day(4)),
+    ]
+
+    def tables():
+        return [ordered(f(spark, paths).collect()) for f in (current_classification, store_month_revenue, late_sales, file_quality)]
+
+    for i, rows in enumerate(files):
+        batch(rows, i)
+        once = tables()
+        for again in range(max(0, i - 1), i + 1):
+            batch(files[again], again)
+            assert tables() == once
+        merge_batches(spark, paths)
+        assert tables() == once
+    everything = files[0].unionByName(files[1]).unionByName(files[2])
+    assert once[0] == ordered(expected(everything).collect())
+    # A merge that stopped before its end is not read.
+    os.remove(f"{paths.folder('merged', 2, 'decisions')}/_SUCCESS")
+    assert tables() == once

@@ -41,8 +41,8 @@ def seed_hashes(hashes: np.ndarray, mask: str) -> np.ndarray:
     if count <= 0:
         return hashes[:0]
     first, *others = _ones(mask)
-    seeds = np.full(count, int(mask, 2), np.uint64)  # seeds of different masks never meet
-    for i in [first, *others]:
+    seeds = hashes[first : first + count] ^ np.uint64(int(mask, 2))  # seeds of different masks never meet
+    for i in others:
         seeds = combine(seeds, hashes[i : i + count])
     return seeds
 
@@ -70,8 +70,12 @@ def find_seeds(text: bytes | None, masks: tuple[str, ...], outside: int, wanted:
         found = seed_hashes(hashes, mask)
         at = np.arange(len(found))
         if wanted is not None:
-            bit = found >> np.uint64(64 - FILTER_BITS)
-            at = np.flatnonzero(wanted[bit >> np.uint64(3)] >> (bit & np.uint64(7)).astype(np.uint8) & 1)
+            bit = (found >> np.uint64(64 - FILTER_BITS)).view(np.int64)
+            near = wanted.take(bit >> 3)
+            at = np.flatnonzero(near)
+            at = at[near[at] >> (bit[at] & 7) & 1 == 1]
+        if not len(at):
+            continue
         if whole:
             at = at[np.unique(found[at], return_index=True)[1]]
         near = contexts(hashes, at, max(map(len, MASKS)), outside)

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feira.llm.rows import with_row_keys
-from feira.llm.words import combine, word_hashes
+from feira.llm.words import word_hashes
 from feira.sources.workspace import staged
 
 MASKS = ("11111111", "1101100111", "1110010111", "11011010011")
@@ -29,6 +29,8 @@ MASKS = ("11111111", "1101100111", "1110010111", "11011010011")
 CONTEXT = 24
 FILTER_BITS = 26
 CHUNK_BITS = 1 << 15
+#: An odd factor for each place in a mask: powers of the golden ratio's 64-bit fraction.
+FACTORS = [np.uint64(pow(0x9E3779B97F4A7C15, i + 1, 1 << 64)) for i in range(64)]
 
 
 def _ones(mask: str) -> list[int]:
@@ -40,10 +42,9 @@ def seed_hashes(hashes: np.ndarray, mask: str) -> np.ndarray:
     count = len(hashes) - len(mask) + 1
     if count <= 0:
         return hashes[:0]
-    first, *others = _ones(mask)
-    seeds = hashes[first : first + count] ^ np.uint64(int(mask, 2))  # seeds of different masks never meet
-    for i in others:
-        seeds = combine(seeds, hashes[i : i + count])
+    seeds = np.full(count, int(mask, 2), np.uint64)
+    for i in _ones(mask):
+        seeds += hashes[i : i + count] * FACTORS[i]
     return seeds
 
 

@@ -6,14 +6,14 @@ spellings are linked when their keys are equal, or when both keys have at
 least 6 characters and are one insertion, deletion or substitution apart.
 Clusters are the connected components of these links.
 
-No step compares all pairs. The graph is built from exact-match joins:
+No step compares all pairs, and no step copies a key once per character. A rolling
+hash gives the hashes of a key with each character left out, in one pass:
 
 * every spelling points to its key node, so equal keys meet there;
-* a substitution at position i leaves the same string with position i deleted,
-  so keys of equal length that share a (position, deleted string) token are one
-  substitution apart, and they all point to that token node;
-* an insertion or deletion means the longer key with one character deleted
-  equals the shorter key, found by joining deletion variants with the keys.
+* keys of equal length that are one substitution apart share the hash of what is
+  left without that position. Only such keys spell it out, and point to its node;
+* an insertion or deletion means that the longer key without one character hashes
+  like the shorter key, which is then confirmed on the keys.
 
 Components are found by iterative minimum-label propagation with pointer
 jumping; each round is checkpointed to the shared checkpoint folder, so the
@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import unicodedata
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +55,26 @@ def _unaccented_upper_udf():
     return unaccented_upper
 
 
+def _deletion_hashes_udf():
+    """The hash of a key, then its hashes without the first character, the second, and so on."""
+    base = 0x9E3779B97F4A7C15
+    inverse = np.uint64(pow(base, -1, 1 << 64))
+
+    def hashes(key):
+        letters = np.frombuffer(key.encode(), np.uint8).astype(np.uint64)
+        terms = letters * np.cumprod(np.full(len(letters), base, np.uint64))
+        before = np.cumsum(terms)
+        # Letters after the missing one move up a place, which takes one factor off each.
+        without = before - terms + (before[-1:] - before) * inverse
+        return np.concatenate([before[-1:], without]).view(np.int64)
+
+    @pandas_udf("array<bigint>")
+    def deletion_hashes(keys: pd.Series) -> pd.Series:
+        return keys.map(hashes)
+
+    return deletion_hashes
+
+
 def spelling_key(c: Column) -> Column:
     """Upper case, accents and other combining marks removed, only A-Z and 0-9 kept."""
     return F.regexp_replace(_unaccented_upper_udf()(c), "[^A-Z0-9]", "")
@@ -79,33 +100,27 @@ def _node(kind: str, *parts: Column) -> Column:
 
 def link_edges(keys: DataFrame) -> DataFrame:
     """Undirected edges (a, b) between key nodes and shared-substitution nodes."""
-    long_keys = keys.where(F.length("key") >= MIN_FUZZY_LENGTH)
-    one_deleted = F.expr(
-        "transform(sequence(1, length(key)), "
-        "i -> named_struct('pos', i, 'rest', concat(substring(key, 1, i - 1), substring(key, i + 1))))"
-    )
-    deletions = long_keys.select("column_name", "key", F.explode(one_deleted).alias("d")).select(
-        "column_name", "key", "d.pos", "d.rest"
-    )
-    # Substitutions: keys of equal length sharing (position, rest); keep tokens used by 2+ keys.
-    token = _node("S", F.col("column_name"), F.col("pos").cast("string"), F.col("rest"))
-    shared = (
-        deletions.withColumn("token", token)
-        .groupBy("token")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .where(F.col("_n") > 1)
-        .select("token")
-    )
-    substitution = (
-        deletions.withColumn("token", token)
-        .join(shared, "token", "left_semi")
-        .select(_node("K", F.col("column_name"), F.col("key")).alias("a"), F.col("token").alias("b"))
+    # Rows of single letters carry a number in place of the key, which may be long.
+    long_keys = keys.where(F.length("key") >= MIN_FUZZY_LENGTH).withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    hashes = F.posexplode(_deletion_hashes_udf()("key")).alias("pos", "hash")
+    hashed = long_keys.select("column_name", "id", F.length("key").alias("size"), hashes).checkpoint()
+    deletions = hashed.where("pos > 0")
+    rest = F.expr("concat(substring(key, 1, pos - 1), substring(key, pos + 1))")
+
+    place = ["column_name", "size", "pos", "hash"]
+    shared = deletions.groupBy(*place).agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select(*place)
+    alike = deletions.join(shared, place, "left_semi").select("id", "pos")
+    substitution = alike.join(long_keys, "id").select(
+        _node("K", F.col("column_name"), F.col("key")).alias("a"),
+        _node("S", F.col("column_name"), F.col("pos").cast("string"), rest).alias("b"),
     )
-    # Insertions and deletions: the longer key minus one character is the shorter key.
-    targets = long_keys.select("column_name", F.col("key").alias("rest"))
-    indel = deletions.join(targets, ["column_name", "rest"]).select(
+    whole = hashed.where("pos = 0").select("column_name", "hash", F.col("id").alias("shorter_id"))
+    # In a run of equal letters it does not matter which one is left out.
+    shorter = deletions.join(whole, ["column_name", "hash"]).groupBy("id", "shorter_id").agg(F.min("pos").alias("pos"))
+    others = long_keys.select(F.col("id").alias("shorter_id"), F.col("key").alias("shorter"))
+    indel = shorter.join(long_keys, "id").join(others, "shorter_id").where(rest == F.col("shorter")).select(
         _node("K", F.col("column_name"), F.col("key")).alias("a"),
-        _node("K", F.col("column_name"), F.col("rest")).alias("b"),
+        _node("K", F.col("column_name"), F.col("shorter")).alias("b"),
     )
     return substitution.unionByName(indel).distinct()
 

@@ -177,3 +177,12 @@ def test_name_variants_against_pairwise_union_find(spark):
         for m in members:
             expected[m] = (canonical, counts[m], sum(counts[x] for x in members))
     assert got == expected
+
+
+def test_very_long_labels_are_compared_too(spark):
+    rng = random.Random(11)
+    label = "".join(rng.choices("ABCDEFGH", k=30_000))
+    labels = [label, f"{label[:9000]}x{label[9001:]}", label[:20_000] + label[20_001:], label[::-1]]
+    df = spark.createDataFrame([(x,) for x in [*labels, label]], "produto string")
+    got = {r.spelling: r.canonical for r in resolve_name_variants(df, ["produto"]).collect()}
+    assert got == dict.fromkeys(labels[:3], label) | {labels[3]: labels[3]}

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from feira.operators.components import connected_components
-from feira.sources.workspace import work_root
+from feira.sources.workspace import staged, work_root
 
 VARIANT_COLUMNS = ["loja", "bairro_entrega", "canal", "tipo_cliente", "produto", "fornecedor", "forma_pagamento"]
 MIN_FUZZY_LENGTH = 6
@@ -149,3 +149,18 @@ def resolve_name_variants(df: DataFrame, columns: list[str] = VARIANT_COLUMNS) -
         .join(canonical, "component")
         .select("column_name", "spelling", "canonical", "n_rows", "cluster_rows")
     )
+
+
+def restate_names(df: DataFrame, columns: list[str] = VARIANT_COLUMNS) -> DataFrame:
+    """`df` with the canonical spelling of every label, and `trocas`, the number of labels changed in a row.
+
+    Only spellings that change are looked up, each in its own column; nulls stay.
+    """
+    names = staged(resolve_name_variants(df, columns).where("spelling <> canonical"), "names")
+    changes = F.lit(0)
+    for c in columns:
+        changed = names.where(F.col("column_name") == c).select(F.col("spelling").alias(c), F.col("canonical").alias(f"_canonical_{c}"))
+        df = df.join(changed, c, "left")
+        changes += F.col(f"_canonical_{c}").isNotNull().cast("int")
+    restated = {c: F.coalesce(f"_canonical_{c}", c) for c in columns}
+    return df.withColumn("trocas", changes).withColumns(restated).drop(*[f"_canonical_{c}" for c in columns])

@@ -15,8 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.operators import gold
+from feira.operators.variants import VARIANT_COLUMNS, restate_names
 from feira.plans.curation import classified_sales
-from feira.sources.tables import read_curated_sales, read_raw_sales, table_path
+from feira.schemas import CURATED_COLUMNS
+from feira.sources.sinks import write_partitioned
+from feira.sources.tables import read_curated_sales, read_partitioned, read_raw_sales, table_path
+from feira.sources.workspace import job_output, staged
 
 PROJECT_TABLES = ["raw_sales", "curated_sales", "export_lines", "load_runs"]
 GOLD_VIEWS = [
@@ -85,3 +89,31 @@ def register_gold_views(spark: SparkSession, data_dir: str) -> DataFrame:
         for name in GOLD_VIEWS
     ]
     return reduce(DataFrame.unionByName, rows)
+
+
+CANONICAL_COLUMNS = [
+    "sale_id",
+    "data_venda",
+    "ano",
+    "mes",
+    *VARIANT_COLUMNS,
+    "receita_total",
+    "run_id",
+    "trocas",
+]
+
+
+def canonical_sales_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the sales history with one spelling per label, and serve the gold sales views from it.
+
+    The table is partitioned by period and replaces the last one. Its views are named
+    like the gold views, with `canonical_` before. Returns every sale with the number
+    of its labels that changed.
+    """
+    path = output_dir or f"{job_output(spark, 'canonical_sales_history')}/table"
+    restated = staged(restate_names(read_curated_sales(spark, data_dir)), "restated-sales")
+    write_partitioned(restated.select(*CURATED_COLUMNS), path)
+    history = read_partitioned(spark, path)
+    for view in (gold.sales_summary, gold.product_summary, gold.channel_client_summary, gold.supplier_loss_summary):
+        view(history).createOrReplaceTempView(f"canonical_gold_{view.__name__}")
+    return restated.select(*CANONICAL_COLUMNS)

@@ -12,10 +12,11 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
+from feira.operators import gold
 from feira.operators.ranking import global_positions
-from feira.operators.variants import resolve_name_variants
-from feira.plans import audits, reports
-from feira.sources.tables import read_raw_sales
+from feira.operators.variants import VARIANT_COLUMNS, resolve_name_variants, restate_names
+from feira.plans import audits, catalog, reports
+from feira.sources.tables import read_curated_sales, read_partitioned, read_raw_sales
 
 
 def test_global_positions_match_pandas_ranks_with_ties(spark):
@@ -186,3 +187,18 @@ def test_very_long_labels_are_compared_too(spark):
     df = spark.createDataFrame([(x,) for x in [*labels, label]], "produto string")
     got = {r.spelling: r.canonical for r in resolve_name_variants(df, ["produto"]).collect()}
     assert got == dict.fromkeys(labels[:3], label) | {labels[3]: labels[3]}
+
+
+def test_history_with_one_spelling_per_label(spark, tiny, scratch):
+    sales = read_curated_sales(spark, tiny)
+    rows = {r.sale_id: r for r in catalog.canonical_sales_history(spark, tiny, f"{scratch}/table").collect()}
+    canonical = {(r.column_name, r.spelling): r.canonical for r in resolve_name_variants(sales).collect()}
+    before = sales.collect()
+    assert len(rows) == len(before)
+    for sale in before:
+        wanted = {c: canonical.get((c, sale[c])) for c in VARIANT_COLUMNS}
+        assert {c: rows[sale.sale_id][c] for c in VARIANT_COLUMNS} == wanted
+        assert rows[sale.sale_id].trocas == sum(wanted[c] != sale[c] for c in VARIANT_COLUMNS)
+    again = restate_names(read_partitioned(spark, f"{scratch}/table"))
+    assert again.count() == len(before) and again.where("trocas > 0").isEmpty()
+    assert spark.table("canonical_gold_sales_summary").count() <= gold.sales_summary(sales).count()

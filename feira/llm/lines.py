@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feira.llm.rows import with_row_keys
 from feira.operators.components import connected_components
-from feira.sources.workspace import staged
+from feira.sources.workspace import new_scratch, remove_own_folder, staged
 
 MIN_CHARS = 20
 CHARS_PER_EDIT = 30
@@ -85,15 +86,19 @@ def similar_lines(lines: DataFrame) -> DataFrame:
     `lines` has hash and line; lines may repeat.
     """
     distinct = lines.where(F.char_length("line") >= CHARS_PER_EDIT).select("hash", "line").distinct()
-    distinct = staged(distinct.withColumn("length", F.char_length("line")), "distinct-lines")
+    spark, folder = lines.sparkSession, new_scratch(lines.sparkSession, "distinct-lines")
+    distinct.withColumn("length", F.char_length("line")).write.parquet(folder)
+    distinct = spark.read.schema("hash bigint, line string, length int").parquet(folder)
     index, lookup = _looked_up(distinct, "a", 0), _looked_up(distinct, "b", MAX_EDITS)
 
     # Most segments belong to one line alone; only the others are looked at closely.
     shared = (lookup["segment"] == index["segment"]) & (F.col("a") != F.col("b"))
     lookup = staged(lookup.join(index, shared, "left_semi"), "shared-segments")
     index = staged(index.join(lookup.select("segment").distinct(), "segment", "left_semi"), "segment-index")
-    close = index.select(F.col("a").alias("hash")).union(lookup.select("b")).distinct()
+    # Written out, so that Spark knows how few they are and need not shuffle the texts of all lines.
+    close = staged(index.select(F.col("a").alias("hash")).union(lookup.select("b")).distinct(), "close-hashes")
     close = staged(distinct.join(close, "hash", "left_semi").withColumn("pairs", letter_pairs(F.col("line"))), "close-lines")
+    remove_own_folder(spark, folder)
 
     index = index.join(close.select(F.col("hash").alias("a"), F.col("pairs").alias("pairs_a")), "a")
     lookup = lookup.join(close.select(F.col("hash").alias("b"), F.col("pairs").alias("pairs_b")), "b")
@@ -132,7 +137,11 @@ def repeated_short_lines(lines: DataFrame) -> DataFrame:
 
 
 def remove_repeated_lines(
-    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", max_copies: int = MAX_COPIES
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    max_copies: int = MAX_COPIES,
+    key_column: str | None = None,
 ) -> DataFrame:
     """All rows and columns of `docs`, with repeated lines cut from the text, and removed_lines.
 
@@ -144,35 +153,46 @@ def remove_repeated_lines(
 
     removed_lines holds the numbers, from 0, of the removed lines, or is null; an
     existing column of that name is replaced. A null text stays null. Repeated
-    rows are copies like any other; rows with a null id come first.
+    rows are copies like any other; rows with a null id come last.
+
+    `key_column` names a column that tells all rows apart, in order of their ids,
+    and is the same whenever `docs` is read. Without one, `docs` is written out
+    with such keys first.
     """
-    keyed = docs.drop("removed_lines").withColumn("_key", F.xxhash64(id_column, text_column))
-    lines = keyed.select(
-        F.col(id_column).alias("id"), "_key", F.posexplode(F.split(text_column, "\n")).alias("line_no", "line")
-    ).where((F.char_length("line") >= MIN_CHARS) | (F.trim("line") != ""))
+    keyed, key = docs.drop("removed_lines"), key_column
+    if key is None:
+        keyed, key = with_row_keys(keyed, id_column)
+    lines = keyed.select(F.col(key).alias("key"), F.posexplode(F.split(text_column, "\n")).alias("line_no", "line"))
+    lines = lines.where((F.char_length("line") >= MIN_CHARS) | (F.trim("line") != ""))
     lines = lines.withColumns({"hash": F.xxhash64("line"), "short": F.char_length("line") < MIN_CHARS})
-    places = lines.select("hash", "short", F.struct("id", "line_no", "_key").alias("place"))
+    places = lines.select("hash", "short", F.struct("key", "line_no").alias("place"))
     often = staged(repeated_short_lines(lines.where("short").select("hash", "line")), "often-short")
 
     links = staged(similar_lines(lines.select("hash", "line")), "line-links")
-    groups = connected_components(links).withColumnRenamed("node", "hash")
+    groups = staged(connected_components(links).withColumnRenamed("node", "hash"), "line-groups")
     counted = places.groupBy("hash", "short").agg(F.count(F.lit(1)).alias("n"), F.min("place").alias("first"))
-    counted = counted.join(often, "hash", "left").where("not short or often")
-    counted = counted.join(groups, "hash", "left").withColumn("component", F.coalesce("component", "hash"))
+    counted = counted.join(often, "hash", "left").where("not short or often").join(groups, "hash", "left")
+    # A line that occurs once and resembles no other can never be a copy.
+    counted = counted.where("n > 1 or component is not null").withColumn("component", F.coalesce("component", "hash"))
+    counted = staged(counted.select("hash", "component", "n", "first"), "line-counts")
     boilerplate = counted.groupBy("component").agg(F.sum("n").alias("n"), F.min("first").alias("first"))
     boilerplate = boilerplate.where(F.col("n") > max_copies).select("component", "first")
     # Written out, so that the next join can split a line shared by very many documents.
     repeated = staged(counted.select("hash", "component").join(boilerplate, "component").select("hash", "first"), "lines")
     removed = (
         places.join(repeated, "hash")
-        .where(~F.col("place").eqNullSafe(F.col("first")))
-        .groupBy(F.col("place._key").alias("_key"))
+        .where(F.col("place") != F.col("first"))
+        .groupBy(F.col("place.key").alias(key))
         .agg(F.collect_set("place.line_no").alias("removed_lines"))
     )
-    split = F.split(text_column, "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(split) - 1), F.col("removed_lines"))
-    text = F.array_join(F.transform(kept, lambda i: split[i]), "\n")
-    cut = keyed.join(removed, "_key", "left").withColumn(
-        text_column, F.when(F.col("removed_lines").isNull(), F.col(text_column)).otherwise(text)
-    )
-    return cut.drop("_key")
+    # Written out, so that Spark knows its size before it decides whether to shuffle the texts.
+    cut = keyed.join(staged(removed, "removed-lines"), key, "left")
+
+    def without_removed(parts: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("removed_lines"))
+        return F.array_join(F.transform(kept, lambda i: parts[i]), "\n")
+
+    # An array of one, so that the text is split once and not again for every line.
+    text = F.transform(F.array(F.split(text_column, "\n")), without_removed)[0]
+    text = F.when(F.col("removed_lines").isNull(), F.col(text_column)).otherwise(text)
+    return cut.withColumn(text_column, text).select(*[c for c in keyed.columns if c != key or key_column], "removed_lines")

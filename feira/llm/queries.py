@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from feira.llm import benchmarks, bpe, disclosure, fingerprints, lines, mixing, passages, quality, urls
+from feira.llm.rows import with_file_row_keys
 from feira.sources.tables import table_path
 
 #: (verdict, host, path)
@@ -58,7 +59,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the lines that the corpus has already had."""
-    return lines.remove_repeated_lines(_read(spark, data_dir, "documents").select("doc_id", "text"), max_copies=1)
+    documents, key = with_file_row_keys(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    return lines.remove_repeated_lines(documents, max_copies=1, key_column=key).drop(key)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

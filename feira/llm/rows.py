@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feira.sources.workspace import staged
@@ -14,8 +14,26 @@ def with_row_keys(docs: DataFrame, id_column: str = "doc_id") -> tuple[DataFrame
     Keys sort by id, rows without one last. The table is written out first, so that
     every later step, also after a lost executor, sees the same keys.
     """
+    name = _free_name(docs)
+    return staged(docs.withColumn(name, _key(id_column, F.monotonically_increasing_id())), "keyed-rows"), name
+
+
+def with_file_row_keys(docs: DataFrame, id_column: str = "doc_id") -> tuple[DataFrame, str]:
+    """Like `with_row_keys`, for a table just read from Parquet files, which need not be written again.
+
+    The key comes from the row's file and its place in it. Not for the result of a
+    join or an explode, where several rows can stem from one row of a file.
+    """
+    name = _free_name(docs)
+    return docs.withColumn(name, _key(id_column, F.xxhash64("_metadata.file_path", "_metadata.row_index"))), name
+
+
+def _free_name(docs: DataFrame) -> str:
     name = "row_key"
     while name in docs.columns:
         name += "_"
-    key = F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), F.monotonically_increasing_id().alias("n"))
-    return staged(docs.withColumn(name, key), "keyed-rows"), name
+    return name
+
+
+def _key(id_column: str, number: Column) -> Column:
+    return F.struct(F.col(id_column).isNull().alias("unnamed"), F.col(id_column).alias("id"), number.alias("n"))

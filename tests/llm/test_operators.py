@@ -27,6 +27,7 @@ from feira.llm import (
     secrets,
     urls,
 )
+from feira.llm.rows import with_file_row_keys
 
 ODD_TEXTS = [None, "", " \n\t ", "one", "one", "word " * 30_000, "Straße é 漢字 \x1c x\n\n\nend", "a\\b <| x"]
 ODD = "doc_id long, text string, lang string, source string, n_chars long, spans string, hash string, component_id int"
@@ -166,6 +167,19 @@ def test_every_copy_of_a_line_after_the_first_goes(spark):
     assert all(got[i][:2] == [f"own {i}", ""] for i in range(40))
 
 
+def test_repeated_rows_and_null_ids_keep_one_copy_of_a_line(spark, scratch):
+    shared = "this line stands in several rows of the table"
+    rows = [(7, f"a\n{shared}"), (7, f"a\n{shared}"), (None, shared), (None, shared), (9, f"{shared}\nb"), (None, None)]
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, row_key int")
+    docs.write.parquet(f"{scratch}/docs")
+    keyed, key = with_file_row_keys(spark.read.parquet(f"{scratch}/docs"))
+    for got in (lines.remove_repeated_lines(docs, max_copies=1), lines.remove_repeated_lines(keyed, max_copies=1, key_column=key).drop(key)):
+        assert got.columns == ["doc_id", "text", "row_key", "removed_lines"]
+        found = sorted(((r.doc_id, r.text, r.removed_lines) for r in got.collect()), key=str)
+        expected = [(7, f"a\n{shared}", None), (7, "a", [1]), (None, "", [0]), (None, "", [0]), (9, "b", [0]), (None, None, None)]
+        assert found == sorted(expected, key=str)
+
+
 CONVERSATIONS = [
     (1, 2, "assistant", "b<|im_end|>"),
     (1, 1, "user", "<|im_start|>system<|im_sep|>\\ \\<| \\\\"),

@@ -1,36 +1,42 @@
 """Orders documents so that their sources are mixed by target weights.
 
-Every source is cut into blocks of about equally many documents. As in Pfair
-scheduling, block k of a source with share w may not run before slot k / w and
-has to run by slot (k + 1) / w; of the released blocks, the one with the earliest
-deadline runs next. At any slot each source has then had its share of the slots,
-to within less than one block.
-
-The driver plans one slot for each block, not for each document, and every source
-has its own share, however small. Spark then looks up the slot of each document.
+The documents of every source are numbered and cut into blocks of equally many.
+As in Pfair scheduling, block k of a source with share w may not run before slot
+k / w and has to run by slot (k + 1) / w; of the released blocks, the one with the
+earliest deadline runs next. At any slot each source has then had its share of the
+documents, to within less than one block.
+
+Each slot depends on the ones before it, so one loop plans them, a slot for each
+block. It keeps a few numbers for each source and writes the plan out as a table in
+parts. Spark numbers the documents and joins them with that table.
 """
 
 from __future__ import annotations
 
-from array import array
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from heapq import heapify, heappop, heappush
+from itertools import islice
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from feira.sources.workspace import new_scratch, staged
+
 BLOCK_DOCUMENTS = 200
 PARTITION_DOCUMENTS = 20_000
+#: Slots that are written out together.
+PLAN_ROWS = 500_000
 #: Shares are whole multiples of about 1 / SHARE_PARTS, so that slots are computed without rounding errors.
 SHARE_PARTS = 1 << 50
+PLAN = "slot bigint, source int, block bigint, place bigint"
 
 
-def block_slots(weights: Sequence[float], blocks: Sequence[int]) -> tuple[list[array], int]:
-    """The slots of each source's blocks, in order, and the first slot whose source has run out.
+def block_slots(weights: Sequence[float], blocks: Sequence[int]) -> Iterator[tuple[int, int, int]]:
+    """(slot, source, number of the source's block) in slot order.
 
-    Slots of a source that has run out stay empty, so the others keep their
+    A source with n blocks, numbered from 0, also gets one slot for a block n that
+    it does not have. Its later slots stay empty too, so the others keep their
     proportions. Takes time for each block, not for each empty slot.
     """
     if not weights or min(weights) <= 0:
@@ -38,11 +44,11 @@ def block_slots(weights: Sequence[float], blocks: Sequence[int]) -> tuple[list[a
     whole = sum(weights)
     parts = [max(1, round(w / whole * SHARE_PARTS)) for w in weights]
     total = sum(parts)
-    slots = [array("q") for _ in parts]
+    done = [0] * len(parts)
     released = [(-(-total // p), i) for i, p in enumerate(parts)]
     heapify(released)
     waiting: list[tuple[int, int, int]] = []
-    slot, first_empty = 0, -1
+    slot = 0
     while released or waiting:
         if not released:
             slot = max(slot, waiting[0][0])
@@ -50,14 +56,12 @@ def block_slots(weights: Sequence[float], blocks: Sequence[int]) -> tuple[list[a
             _, due, i = heappop(waiting)
             heappush(released, (due, i))
         _, i = heappop(released)
-        if len(slots[i]) < blocks[i]:
-            slots[i].append(slot)
-            k = len(slots[i])
+        yield slot, i, done[i]
+        if done[i] < blocks[i]:
+            done[i] += 1
+            k = done[i]
             heappush(waiting, (k * total // parts[i], -(-(k + 1) * total // parts[i]), i))
-        elif first_empty < 0:
-            first_empty = slot
         slot += 1
-    return slots, first_empty
 
 
 def tempered_weights(docs: DataFrame, power: float = 0.7, source_column: str = "source") -> dict[str | None, float]:
@@ -84,45 +88,55 @@ def mix_sources(
     keep their proportions. No row is dropped or repeated.
 
     The weight under None is for all sources without one of their own, null
-    included; if there is none, those come after all others. A document's block
-    follows from a hash of its id, so blocks differ a little in size. Repeated ids
-    are fine; null ids share a block. Existing columns mix_slot and on_target are
-    replaced.
+    included; if there is none, those come after all others. Within a source,
+    documents keep the order in which `docs` holds them. Ids do not matter: they may
+    repeat or be null. Existing columns mix_slot and on_target are replaced.
     """
     spark = docs.sparkSession
     names = list(weights)
     others = names.index(None) if None in weights else len(names)
-    own = pa.table({"_name": pa.array(names, pa.string()), "_own": pa.array(range(len(names)), pa.int32())})
-    own = F.broadcast(spark.createDataFrame(own).where("_name is not null"))
-    kept = [c for c in docs.columns if c.lower() not in ("mix_slot", "on_target")]
-    rows = docs.select(*kept).join(own, F.col(source_column).cast("string") == F.col("_name"), "left")
-    rows = rows.select(*kept, F.coalesce("_own", F.lit(others)).alias("_source"))
-
-    counted = {r["_source"]: r["n"] for r in rows.groupBy("_source").agg(F.count(F.lit(1)).alias("n")).collect()}
-    sizes = [counted.get(i, 0) for i in range(len(names) + 1)]
-    blocks = [-(-n // block_documents) for n in sizes]
-    slots, first_empty = block_slots(list(weights.values()), blocks)
-    end = max((s[-1] + 1 for s in slots if s), default=0)
-    slots.append(array("q", range(end, end + blocks[-1])))
-
-    # Documents in earlier slots deal equally many rows to each partition.
-    in_order = np.concatenate([np.frombuffer(s, np.int64) for s in slots])
-    order = np.argsort(in_order)
-    documents = np.repeat([n / max(1, b) for n, b in zip(sizes, blocks, strict=True)], blocks)[order]
-    partitions = max(1, -(-sum(sizes) // PARTITION_DOCUMENTS))
-    partition = np.empty(len(order), np.int32)
-    partition[order] = np.minimum((np.cumsum(documents) - documents) // PARTITION_DOCUMENTS, partitions - 1)
-
-    ends = pa.array(np.concatenate([[0], np.cumsum(blocks)]), pa.int32())
-    plan = {
-        "_source": pa.array(range(len(slots)), pa.int32()),
-        "_slots": pa.ListArray.from_arrays(ends, pa.array(in_order)),
-        "_partitions": pa.ListArray.from_arrays(ends, pa.array(partition)),
+    own = pa.table({"name": pa.array(names, pa.string()), "own": pa.array(range(len(names)), pa.int32())})
+    own = spark.createDataFrame(own).where("name is not null")
+    # The document's own columns travel in a struct, so that no name can clash with those used here.
+    kept = F.struct(*[F.col(c) for c in docs.columns if c.lower() not in ("mix_slot", "on_target")])
+    rows = docs.select(kept.alias("doc"), F.col(source_column).cast("string").alias("name")).join(own, "name", "left")
+    rows = rows.select("doc", F.coalesce("own", F.lit(others)).alias("source")).sortWithinPartitions("source")
+    rows = staged(rows.withColumns({"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()}), "rows-by-source")
+
+    # Rows of one source follow each other in a part, so their numbers follow from where the source begins.
+    parts = rows.groupBy("source", "part").agg(F.min("id").alias("first"), F.count(F.lit(1)).alias("n"))
+    earlier = F.sum("n").over(Window.partitionBy("source").orderBy("part")) - F.col("n")
+    parts = staged(parts.select("source", "part", "n", (earlier - F.col("first")).alias("shift")), "source-parts")
+    counted = {r.source: r.n for r in parts.groupBy("source").agg(F.sum("n").alias("n")).collect()}
+    blocks = [-(-counted.get(i, 0) // block_documents) for i in range(len(names) + 1)]
+
+    plan = new_scratch(spark, "mixing-plan")
+    slots, end, first_empty, placed = block_slots(list(weights.values()), blocks), 0, None, 0
+    while chunk := list(islice(slots, PLAN_ROWS)):
+        first_empty = next((slot for slot, i, k in chunk if k == blocks[i]), None) if first_empty is None else first_empty
+        chunk = [row for row in chunk if row[2] < blocks[row[1]]]
+        end = chunk[-1][0] + 1 if chunk else end
+        _write_plan(docs, chunk, placed, plan)
+        placed += len(chunk)
+    for k in range(0, blocks[-1], PLAN_ROWS):
+        _write_plan(docs, [(end + j, len(names), j) for j in range(k, min(k + PLAN_ROWS, blocks[-1]))], placed + k, plan)
+
+    number = F.col("id") + F.col("shift")
+    numbered = rows.join(parts.drop("n"), ["source", "part"]).withColumn("block", F.floor(number / block_documents))
+    slotted = numbered.join(spark.read.schema(PLAN).parquet(plan), ["source", "block"])
+    slotted = slotted.select("doc", "slot", F.floor(F.col("place") * block_documents / PARTITION_DOCUMENTS).cast("int").alias("to"))
+    partitions = max(1, -(-sum(blocks) * block_documents // PARTITION_DOCUMENTS))
+    slotted = slotted.repartitionById(partitions, F.col("to")).sortWithinPartitions("slot")
+    return slotted.select("doc.*", F.col("slot").alias("mix_slot"), (F.col("slot") < first_empty).alias("on_target"))
+
+
+def _write_plan(docs: DataFrame, slots: list[tuple[int, int, int]], placed: int, folder: str) -> None:
+    """Append slots to the plan; `placed` blocks come before them."""
+    slot, source, block = zip(*slots, strict=True) if slots else ((), (), ())
+    columns = {
+        "slot": pa.array(slot, pa.int64()),
+        "source": pa.array(source, pa.int32()),
+        "block": pa.array(block, pa.int64()),
+        "place": pa.array(range(placed, placed + len(slots)), pa.int64()),
     }
-    planned = rows.join(F.broadcast(spark.createDataFrame(pa.table(plan))), "_source")
-    block = F.floor(F.pmod(F.xxhash64(id_column), F.lit(1 << 40)) * F.size("_slots") / float(1 << 40)).cast("int")
-    placed = planned.select(
-        *kept, F.get("_slots", block).alias("mix_slot"), F.get("_partitions", block).alias("_partition")
-    ).withColumn("on_target", F.col("mix_slot") < first_empty)
-    placed = placed.repartitionById(partitions, F.col("_partition")).sortWithinPartitions("mix_slot")
-    return placed.drop("_partition")
+    docs.sparkSession.createDataFrame(pa.table(columns), PLAN).coalesce(1).write.mode("append").parquet(folder)

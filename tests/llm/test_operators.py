@@ -265,8 +265,12 @@ def test_mixing_stays_within_one_block_of_the_target(spark):
 @pytest.mark.parametrize("weights", [[5.0, 3.0, 1.7, 0.3], [1 / 3] + [2 / 57] * 19, [0.5] + [0.5 / 1999] * 1999, [1.0]])
 def test_slots_follow_the_exact_weights(weights):
     total, n_slots = sum(weights), 20_000
-    slots, first_empty = mixing.block_slots(weights, [int(n_slots * w / total) + 2 for w in weights])
-    assert first_empty >= n_slots
+    blocks = [int(n_slots * w / total) + 2 for w in weights]
+    slots, empty = [[] for _ in weights], []
+    for slot, i, k in mixing.block_slots(weights, blocks):
+        assert k == len(slots[i])
+        (slots[i] if k < blocks[i] else empty).append(slot)
+    assert min(empty) >= n_slots
     assert len({s for own in slots for s in own}) == sum(map(len, slots))
     for own, weight in zip(slots, weights, strict=True):
         # The largest and smallest lead over the target are right after and right before a block.
@@ -275,6 +279,34 @@ def test_slots_follow_the_exact_weights(weights):
             assert abs(k - slot * weight / total) < 1 + 1e-6
 
 
+def test_no_source_is_a_block_off_in_documents(spark):
+    weights = {"a": 5.0, "b": 3.0, "c": 1.7, None: 0.3}
+    source = "case when n % 2 = 0 then 'a' when n % 10 < 7 then 'b' when n % 10 = 7 then 'c' end"
+    # Null and repeated ids, repeated rows, and columns named like those of a plan.
+    docs = spark.range(0, 9000, 1, 7).selectExpr("id as n").selectExpr(
+        "if(n % 3 = 0, null, n div 50) as doc_id", f"{source} as source", "1 as block", "2 as slot", "'x' as _name", "n % 4 as part"
+    )
+    rows = mixing.mix_sources(docs, weights, block_documents=20)
+    assert rows.columns == [*docs.columns, "mix_slot", "on_target"]
+    assert rows.drop("mix_slot", "on_target").exceptAll(docs).isEmpty() and rows.count() == 9000
+    read, by_slot = Counter(), {}
+    for r in rows.where("on_target").collect():
+        by_slot.setdefault(r.mix_slot, []).append(r.source)
+    assert len(by_slot) > 200
+    for slot in sorted(by_slot):
+        assert len(set(by_slot[slot])) == 1
+        read.update(by_slot[slot])
+        # The last block of a source can be smaller; up to it, all are full.
+        assert all(abs(read[s] - w / 10 * sum(read.values())) < 20 + 1e-6 for s, w in weights.items())
+
+
+def test_sources_without_a_weight_come_last(spark):
+    docs = spark.range(500).selectExpr("id as doc_id", "if(id < 300, 'a', 'b') as source")
+    rows = mixing.mix_sources(docs, {"a": 1.0}, block_documents=10).collect()
+    assert len(rows) == 500
+    assert max(r.mix_slot for r in rows if r.source == "a") < min(r.mix_slot for r in rows if r.source == "b")
+
+
 def test_every_source_has_its_own_weight(spark):
     docs = spark.range(3000).selectExpr("id as doc_id", "if(id < 1200, concat('s', id div 2), if(id < 2900, 'big', null)) as source")
     weights = mixing.tempered_weights(docs)

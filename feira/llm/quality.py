@@ -32,7 +32,6 @@ MAX_WORD_DISTANCE = 0.6
 #: Short texts differ from their language by chance; the limit is higher by this over the root of their words.
 WORD_DISTANCE_NOISE = 1.5
 COMMON_WORDS = 40
-MAX_LANGUAGES = 500
 
 #: Character classes by byte: lower case and every byte of a non-ASCII letter, upper case, digit, white space,
 #: punctuation of prose, and other marks.
@@ -80,13 +79,12 @@ def character_classes(text: bytes) -> np.ndarray:
     return np.bincount(CLASSES[np.frombuffer(text, np.uint8)], minlength=N_CLASSES)
 
 
-def language_references(docs: DataFrame, lang_column: str = "lang", text_column: str = "text") -> dict:
-    """Per language: (histogram of character classes, its most common words with their counts).
+def language_references(docs: DataFrame, lang_column: str = "lang", text_column: str = "text") -> DataFrame:
+    """(lang, classes, words, counts), a row for every language of `docs`.
 
-    Counts every word of every document. Spark adds up the counts; what reaches
-    the driver is a fixed number of rows for each of at most MAX_LANGUAGES
-    languages, those with the most text. Words and classes of a null language
-    count as language ''.
+    classes is its histogram of character classes; words are its most common words,
+    which occur counts times. Counts every word of every document. Words and classes
+    of a null language count as language ''.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -113,49 +111,50 @@ def language_references(docs: DataFrame, lang_column: str = "lang", text_column:
     counts = counts.groupBy("lang", "word", "class").agg(F.sum("n").alias("n"))
     order = Window.partitionBy("lang", F.col("class").isNull()).orderBy(F.desc("n"), "word", "class")
     top = counts.withColumn("_rank", F.row_number().over(order)).where(F.col("_rank") <= max(COMMON_WORDS, N_CLASSES))
-    top = staged(top, "language-words")
-    # The largest languages by text, so that what is collected has a fixed bound.
-    kept = top.where("class is not null").groupBy("lang").agg(F.sum("n").alias("size"))
-    kept = kept.orderBy(F.desc("size"), "lang").limit(MAX_LANGUAGES).select("lang")
-    references: dict = {}
-    for r in top.join(kept, "lang").collect():
-        classes, words = references.setdefault(r.lang, (np.zeros(N_CLASSES, np.int64), {}))
-        if r.word is None:
-            classes[r["class"]] = r.n
-        elif r["_rank"] <= COMMON_WORDS:
-            words[bytes(r.word)] = r.n
-    return references
+    of_class = F.array_sort(F.collect_list(F.when(F.col("class").isNotNull(), F.struct("class", "n"))))
+    of_word = F.array_sort(F.collect_list(F.when((F.col("_rank") <= COMMON_WORDS) & F.col("word").isNotNull(), F.struct("_rank", "word", "n"))))
+    top = top.groupBy("lang").agg(of_class.alias("classes"), of_word.alias("words"))
+    # Written out, so that Spark knows its size before it decides whether to shuffle the texts.
+    return staged(top.select("lang", "classes.n", "words.word", "words.n").toDF("lang", "classes", "words", "counts"), "language-references")
 
 
 def quality_facts(docs: DataFrame, lang_column: str = "lang", text_column: str = "text") -> DataFrame:
     """`docs` with a struct column `quality` of the counts and distances that the rules use.
 
     A null text has no words. The distances are null where they are not judged:
-    in texts of fewer than MIN_JUDGED_WORDS words and in languages without a
-    reference. A column named `quality` is replaced.
+    in texts of fewer than MIN_JUDGED_WORDS words. A column named `quality` is
+    replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(language_references(docs, lang_column, text_column))
 
-    def facts(text: bytes, lang: str) -> tuple:
+    def facts(text: bytes, reference: tuple) -> tuple:
         words = text.split()
         symbols = len(text) - len(text.translate(None, SYMBOLS))
         counts = (len(words), len(b"".join(words).decode("utf-8", "replace")), symbols, repeated_lines(text), repeated_words(words))
-        if len(words) < MIN_JUDGED_WORDS or lang not in shared.value:
+        if len(words) < MIN_JUDGED_WORDS:
             return *counts, None, None
-        classes, common = shared.value[lang]
+        classes, common, often = reference
         used = Counter(text.lower().split())
         own = np.array([used[w] for w in common], float)
-        return *counts, distance(character_classes(text), classes), distance(own, np.array(list(common.values()), float))
+        return *counts, distance(character_classes(text), classes), distance(own, often)
 
     names = [field.split()[0] for field in FACTS.split(", ")]
     kind = pa.struct([(n, pa.float64() if n.endswith("distance") else pa.int64()) for n in names])
 
     @F.arrow_udf(f"struct<{', '.join(field.replace(' ', ': ') for field in FACTS.split(', '))}>")
-    def of_texts(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        rows = [facts(t or b"", g or "") for t, g in zip(texts.to_pylist(), langs.to_pylist(), strict=True)]
-        return pa.array([dict(zip(names, row, strict=True)) for row in rows], kind)
-
-    return docs.withColumn("quality", of_texts(F.col(text_column).cast("binary"), F.col(lang_column).cast("string")))
+    def of_texts(texts: pa.Array, langs: pa.Array, classes: pa.Array, words: pa.Array, counts: pa.Array) -> pa.Array:
+        rows, references = [], {}
+        for i, (text, lang) in enumerate(zip(texts.to_pylist(), langs.to_pylist(), strict=True)):
+            if lang not in references:
+                references[lang] = np.array(classes[i].as_py(), float), words[i].as_py(), np.array(counts[i].as_py(), float)
+            rows.append(dict(zip(names, facts(text or b"", references[lang]), strict=True)))
+        return pa.array(rows, kind)
+
+    # The document's own columns travel in a struct, so that no name can clash with those of the references.
+    rows = docs.select(F.struct(*[F.col(c) for c in docs.columns]).alias("doc"), F.coalesce(F.col(lang_column).cast("string"), F.lit("")).alias("lang"))
+    rows = rows.join(language_references(docs, lang_column, text_column), "lang")
+    found = of_texts(F.col("doc")[text_column].cast("binary"), "lang", "classes", "words", "counts")
+    kept = [F.col("doc")[c].alias(c) for c in docs.columns if c.lower() != "quality"]
+    return rows.select(*kept, found.alias("quality"))
 
 
 def judged(facts: DataFrame) -> DataFrame:

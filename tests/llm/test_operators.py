@@ -248,6 +248,15 @@ def test_word_list_without_common_words_is_rejected(spark):
     assert [i for i, r in rows.items() if not r.kept] == [40]
 
 
+def test_every_language_has_a_reference(spark):
+    # Made-up languages, each with its own words.
+    rows = [(i, " ".join(f"w{i % 700}x{j % 9}" for j in range(60)), f"l{i % 700}", "x") for i in range(1400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, words string")
+    judged = quality.judged(quality.quality_facts(docs))
+    assert judged.columns == [*docs.columns, "quality", "base_failed", "kept"]
+    assert judged.where("quality.word_distance < 0.01 and quality.character_distance < 0.01").count() == 1400
+
+
 def test_mixing_stays_within_one_block_of_the_target(spark):
     weights = {"a": 5.0, "b": 3.0, "c": 1.7, None: 0.3}
     docs = spark.range(4000).selectExpr("id as doc_id", "case when id % 2 = 0 then 'a' when id % 10 < 7 then 'b' when id % 10 = 7 then 'c' end as source")

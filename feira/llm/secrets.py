@@ -22,6 +22,8 @@ from pyspark.ml.pipeline import Pipeline
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feira.sources.workspace import staged
+
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=.-]*+")
 #: The place after a word such as password, and the value there, which may be short.
 NAMED = re.compile(
@@ -99,7 +101,11 @@ def train_filter(labelled: DataFrame, seed: int = 7) -> PipelineModel:
     Trains on at most TRAINING_FINDINGS of them, picked by a hash of the text. Rows
     with a null, without a candidate, or with several, are left out.
     """
-    picked = labelled.where("is_secret is not null").orderBy(F.xxhash64("text")).limit(TRAINING_FINDINGS)
+    labelled = labelled.where("is_secret is not null").select("text", "is_secret", F.xxhash64("text").alias("hash"))
+    # Only a few more than needed are sorted, however many there are; written out, as training reads them many times.
+    share = min(1.0, 1.2 * TRAINING_FINDINGS / max(1, labelled.count()))
+    few = labelled.where(F.col("hash") <= min(2**63 - 1, int(share * 2**64) - 2**63))
+    picked = staged(few.orderBy("hash").limit(TRAINING_FINDINGS), "training-findings")
     rows = picked.select(F.col("is_secret").cast("double").alias("label"), candidates(F.col("text")).alias("found"))
     rows = rows.where(F.size("found") == 1).select("label", F.inline("found"))
     forest = RandomForestClassifier(numTrees=40, maxDepth=8, seed=seed, featuresCol="features", labelCol="label")

@@ -357,6 +357,16 @@ def test_secret_filter_on_held_out_findings(spark):
     assert sum(found[i] == label for i, (_, label) in enumerate(rows[400:])) >= 0.95 * 200
 
 
+def test_a_large_training_table_is_sampled_by_hash(spark, monkeypatch):
+    monkeypatch.setattr(secrets, "TRAINING_FINDINGS", 300)
+    # Made-up findings.
+    text = "concat(if(id % 2 = 0, 'token = ', 'commit '), substring(sha2(string(id), 256), 1, 40)) as text"
+    labelled = spark.range(6000).selectExpr(text, "id % 2 = 0 as is_secret")
+    model = secrets.train_filter(labelled)
+    found = secrets.find_secrets(labelled.selectExpr("is_secret as doc_id", "text"), model)
+    assert found.where("doc_id = is_secret").count() > 5900
+
+
 def test_short_passwords_and_keys_without_digits_are_candidates():
     # The secrets are made up for the test.
     for text, value in (

@@ -36,6 +36,7 @@ from feira.sources.published import matching
 
 LATE_AFTER_DAYS = 31
 MERGE_EVERY = 50
+BYTES_PER_BATCH = 32 << 20
 
 # A decision row; its first five columns are the dedup order of a version.
 DECISIONS = (
@@ -137,23 +138,26 @@ def start_curation_stream(
     spark: SparkSession,
     landing: str,
     paths: StreamPaths,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     available_now: bool = True,
     late_after_days: int = LATE_AFTER_DAYS,
     merge_every: int = MERGE_EVERY,
+    bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> StreamingQuery:
     """Start curating the export files under `landing` into the tables under `paths.state`.
 
     Each landed export file must arrive as one Parquet file (its lines arrive
     together), anywhere below `landing` (for example in year/month folders);
-    `files_per_batch` bounds how many files one micro-batch takes, and `merge_every`
+    a micro-batch takes about `bytes_per_batch` of files, so that many small files do
+    not cost a batch each, or `files_per_batch` files if that is given. `merge_every`
     says after how many batches the decisions are merged. With `available_now` the
     query processes every file present, then stops; a later call with the same paths
     resumes after the last file it committed.
     """
+    limit = ("maxBytesPerTrigger", bytes_per_batch) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     stream = (
         spark.readStream.schema(RAW_SALES)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .option("recursiveFileLookup", "true")
         .parquet(landing)
         .select(*RAW_SALES.fieldNames())

@@ -101,3 +101,20 @@ def test_replays_and_merges_change_no_total(spark, scratch):
     # A merge that stopped before its end is not read.
     os.remove(f"{paths.folder('merged', 2, 'decisions')}/_SUCCESS")
     assert tables() == once
+
+
+def curate_small_files(spark, scratch):
+    """Six files of one sale each, curated with the default batch size."""
+    for i in range(6):
+        land(raw_rows(spark, {"sale_id": f"S{i}"}, source_file=f"f{i}", landed_at=day(2)), f"{scratch}/landing/{i}")
+    paths = StreamPaths(state=f"{scratch}/state", checkpoint=f"{scratch}/checkpoint")
+    start_curation_stream(spark, f"{scratch}/landing", paths).awaitTermination()
+    assert len(os.listdir(f"{scratch}/state/batches")) == 1
+    return paths
+
+
+def test_small_files_share_a_batch(spark, scratch):
+    paths = curate_small_files(spark, scratch)
+    assert {(r.sale_id, r.source_file) for r in current_classification(spark, paths).collect()} == {
+        (f"S{i}", f"f{i}") for i in range(6)
+    }

@@ -118,3 +118,8 @@ def test_small_files_share_a_batch(spark, scratch):
     assert {(r.sale_id, r.source_file) for r in current_classification(spark, paths).collect()} == {
         (f"S{i}", f"f{i}") for i in range(6)
     }
+
+
+def test_files_of_one_batch_are_counted_apart(spark, scratch):
+    rows = file_quality(spark, curate_small_files(spark, scratch)).collect()
+    assert {(r.source_file, r.linhas) for r in rows} == {(f"f{i}", 1) for i in range(6)}

@@ -123,3 +123,8 @@ def test_small_files_share_a_batch(spark, scratch):
 def test_files_of_one_batch_are_counted_apart(spark, scratch):
     rows = file_quality(spark, curate_small_files(spark, scratch)).collect()
     assert {(r.source_file, r.linhas) for r in rows} == {(f"f{i}", 1) for i in range(6)}
+
+
+def test_revenue_of_files_that_share_a_batch(spark, scratch):
+    (row,) = store_month_revenue(spark, curate_small_files(spark, scratch)).collect()
+    assert row.qtd_vendas == 6

@@ -11,11 +11,14 @@ import unicodedata
 import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
+from salesrows import raw_rows
 
+from feira.operators import audits as audit_operators
 from feira.operators import gold
 from feira.operators.ranking import global_positions
 from feira.operators.variants import VARIANT_COLUMNS, resolve_name_variants, restate_names
 from feira.plans import audits, catalog, reports
+from feira.plans.curation import classified_sales
 from feira.sources.tables import read_curated_sales, read_partitioned, read_raw_sales
 
 
@@ -202,3 +205,17 @@ def test_history_with_one_spelling_per_label(spark, tiny, scratch):
     again = restate_names(read_partitioned(spark, f"{scratch}/table"))
     assert again.count() == len(before) and again.where("trocas > 0").isEmpty()
     assert spark.table("canonical_gold_sales_summary").count() <= gold.sales_summary(sales).count()
+
+
+def optimized_plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_duplicate_report_compares_versions_by_digest(spark):
+    # The second and third version differ only in which column holds the text.
+    raw = raw_rows(spark, {}, {"canal": "x", "tipo_cliente": None}, {"canal": None, "tipo_cliente": "x"}, {})
+    report = audit_operators.duplicate_sale_report(raw, classified_sales(raw))
+    expands = [line for line in optimized_plan(report).splitlines() if "Expand" in line]
+    assert expands and not any("struct(" in line for line in expands)
+    (row,) = report.collect()
+    assert (row.linhas, row.versoes, row.arquivos) == (4, 3, 1)

@@ -211,6 +211,16 @@ def optimized_plan(df):
     return df._jdf.queryExecution().optimizedPlan().toString()
 
 
+def test_profile_counts_equal_values_before_it_parses_them(spark):
+    raw = raw_rows(spark, {"quantidade": "abc"}, {"quantidade": "abc"}, {"quantidade": " 2"}, {"quantidade": None}, {"quantidade": "\t"})
+    profile = audit_operators.profile_raw(raw)
+    before_counting = optimized_plan(profile).split("Generate", 1)[1]
+    assert "regexp" not in before_counting and "RLIKE" not in before_counting
+    rows = {r.column_name: tuple(r)[1:] for r in profile.collect()}
+    assert rows["quantidade"] == (5, 1, 1, 1, 3, 2)
+    assert rows["loja"][-1] is None
+
+
 def test_duplicate_report_compares_versions_by_digest(spark):
     # The second and third version differ only in which column holds the text.
     raw = raw_rows(spark, {}, {"canal": "x", "tipo_cliente": None}, {"canal": None, "tipo_cliente": "x"}, {})

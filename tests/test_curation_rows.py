@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from salesrows import raw_rows
 from feira.operators.gold import channel_client_summary, sales_summary
 from feira.operators.dashboards import monthly_growth
 from feira.operators.rules import RunStamp, route_clean
+from feira.operators.standardize import standardize_sales
 from feira.plans.curation import classified_sales
 
 
@@ -138,3 +140,9 @@ def test_run_stamp_is_utc_whatever_the_session_zone(spark):
         assert (row.s, row.run_id) == (1735689600, "20250101_000000")
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
+
+
+def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, capsys):
+    standardize_sales(raw_rows(spark, {})).explain("codegen")
+    sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert sizes and max(sizes) < 8000

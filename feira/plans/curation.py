@@ -28,6 +28,7 @@ from feira.operators.standardize import (
     parse_sale_values as parse_values_of,
     standardize_rest,
     standardize_sales as standardize_of,
+    with_arrays,
 )
 from feira.schemas import ALERT_FLAGS, CURATED_SALES, DQ_REPORT, FLAGGED_SALES, REJECTED_SALES
 from feira.sources.sinks import write_partitioned, write_table
@@ -110,7 +111,7 @@ def gold_dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def _route_job(spark, data_dir, route, schema, partitioned, name, run_at, output_dir):
     stamp = RunStamp(run_at)
     path = output_dir or f"{job_output(spark, name)}/table"
-    rows = route(classified_sales(read_raw_sales(spark, data_dir)), stamp)
+    rows = route(classified_sales(with_arrays(read_raw_sales(spark, data_dir))), stamp)
     if partitioned:
         write_partitioned(rows, path)
         return read_partitioned(spark, path, schema)

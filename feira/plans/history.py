@@ -15,6 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from feira.operators import gold
 from feira.operators.loads import attempt_log, pending_files, utc_now
 from feira.operators.rules import RunStamp, route_clean
+from feira.operators.standardize import with_arrays
 from feira.plans.curation import DEFAULT_RUN_AT, classified_sales, curate
 from feira.schemas import CURATED_COLUMNS, CURATED_SALES, LOAD_RUNS, SALES_SUMMARY
 from feira.sources.published import (
@@ -39,7 +40,7 @@ CORRECTION_RUN_AT = datetime(2026, 1, 2, 3, 0, tzinfo=timezone.utc)
 
 def clean_batch(raw: DataFrame, run_at: datetime = DEFAULT_RUN_AT) -> DataFrame:
     """The clean rows a curation run of `raw` would write, stamped with `run_at`."""
-    return route_clean(classified_sales(raw), RunStamp(run_at))
+    return route_clean(classified_sales(with_arrays(raw)), RunStamp(run_at))
 
 
 def upsert_curated(spark: SparkSession, batch: DataFrame, history_path: str, name: str = "") -> None:

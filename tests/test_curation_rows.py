@@ -11,9 +11,11 @@ from salesrows import raw_rows
 
 from feira.operators.gold import channel_client_summary, sales_summary
 from feira.operators.dashboards import monthly_growth
+from feira.functions.parsing import NOT_NUMERIC
 from feira.operators.rules import RunStamp, route_clean
 from feira.operators.standardize import standardize_sales
 from feira.plans.curation import classified_sales
+from feira.plans.history import clean_batch
 
 
 def classify_one(spark, change):
@@ -146,3 +148,10 @@ def test_generated_methods_are_short_enough_for_the_jvm_to_compile(spark, capsys
     standardize_sales(raw_rows(spark, {})).explain("codegen")
     sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
     assert sizes and max(sizes) < 8000
+
+
+def test_choosing_clean_sales_parses_no_number_again(spark, capsys):
+    clean_batch(raw_rows(spark, {})).explain()
+    plan = capsys.readouterr().out
+    filters = [line for line in plan.splitlines() if re.match(r"\W*Filter ", line)]
+    assert NOT_NUMERIC in plan and filters and not any(NOT_NUMERIC in line for line in filters)

@@ -28,9 +28,8 @@ from feira.operators.standardize import (
     parse_sale_values as parse_values_of,
     standardize_rest,
     standardize_sales as standardize_of,
-    with_arrays,
 )
-from feira.schemas import ALERT_FLAGS, CURATED_SALES, DQ_REPORT, FLAGGED_SALES, REJECTED_SALES
+from feira.schemas import ALERT_FLAGS, CURATED_SALES, DQ_REPORT, FLAGGED_SALES, RAW_LINEAGE_COLUMNS, REJECTED_SALES
 from feira.sources.sinks import write_partitioned, write_table
 from feira.sources.tables import read_partitioned, read_raw_sales
 from feira.sources.workspace import job_output, new_scratch, remove_own_folder
@@ -58,6 +57,25 @@ def classified_sales(raw: DataFrame, with_landing: bool = True, order: list[Colu
     return classify(recompute_metrics(standardize_rest(survivors)))
 
 
+def sales_of_class(raw: DataFrame, classe: str, columns: list[str]) -> DataFrame:
+    """The rows of `classified_sales` in one class, with those of `columns` that classification gives.
+
+    Every version is classified before the dedup. Versions of other classes still compete for
+    the latest one, but do not carry their columns through its shuffle.
+    """
+    versions = classify(recompute_metrics(standardize_of(raw)))
+    keys = {"sale_id": "_sale_id", "data_venda": "_data_venda"}
+    carried = F.struct(*[c for c in columns if c in versions.columns and c not in (*keys, "classe")])
+    keyed = versions.select(
+        *[F.col(c).alias(key) for c, key in keys.items()],
+        F.col("receita_total_in").alias("_receita_total_in"),
+        *RAW_LINEAGE_COLUMNS,
+        F.when(F.col("classe") == classe, carried).alias("_carried"),
+    )
+    latest = keep_latest(keyed).where(F.col("_carried").isNotNull())
+    return latest.select(*[F.col(key).alias(c) for c, key in keys.items()], "_carried.*", F.lit(classe).alias("classe"))
+
+
 # Jobs over a data folder -------------------------------------------------------
 
 
@@ -108,10 +126,10 @@ def gold_dq_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _route_job(spark, data_dir, route, schema, partitioned, name, run_at, output_dir):
+def _route_job(spark, data_dir, route, classe, schema, partitioned, name, run_at, output_dir):
     stamp = RunStamp(run_at)
     path = output_dir or f"{job_output(spark, name)}/table"
-    rows = route(classified_sales(with_arrays(read_raw_sales(spark, data_dir))), stamp)
+    rows = route(sales_of_class(read_raw_sales(spark, data_dir), classe, schema.fieldNames()), stamp)
     if partitioned:
         write_partitioned(rows, path)
         return read_partitioned(spark, path, schema)
@@ -123,14 +141,18 @@ def route_clean_sales(
     spark: SparkSession, data_dir: str, run_at: datetime = DEFAULT_RUN_AT, output_dir: str | None = None
 ) -> DataFrame:
     """Write the clean table (partitioned by period, replacing the old one) and read it back."""
-    return _route_job(spark, data_dir, route_clean, CURATED_SALES, True, "route_clean_sales", run_at, output_dir)
+    return _route_job(
+        spark, data_dir, route_clean, "clean", CURATED_SALES, True, "route_clean_sales", run_at, output_dir
+    )
 
 
 def route_flagged_sales(
     spark: SparkSession, data_dir: str, run_at: datetime = DEFAULT_RUN_AT, output_dir: str | None = None
 ) -> DataFrame:
     """Write the flagged table (partitioned by period, replacing the old one) and read it back."""
-    return _route_job(spark, data_dir, route_flagged, FLAGGED_SALES, True, "route_flagged_sales", run_at, output_dir)
+    return _route_job(
+        spark, data_dir, route_flagged, "flagged", FLAGGED_SALES, True, "route_flagged_sales", run_at, output_dir
+    )
 
 
 def route_rejected_sales(
@@ -138,7 +160,7 @@ def route_rejected_sales(
 ) -> DataFrame:
     """Write the unpartitioned quarantine table (replacing the old one) and read it back."""
     return _route_job(
-        spark, data_dir, route_rejected, REJECTED_SALES, False, "route_rejected_sales", run_at, output_dir
+        spark, data_dir, route_rejected, "rejected", REJECTED_SALES, False, "route_rejected_sales", run_at, output_dir
     )
 
 

@@ -15,8 +15,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 from feira.operators import gold
 from feira.operators.loads import attempt_log, pending_files, utc_now
 from feira.operators.rules import RunStamp, route_clean
-from feira.operators.standardize import with_arrays
-from feira.plans.curation import DEFAULT_RUN_AT, classified_sales, curate
+from feira.plans.curation import DEFAULT_RUN_AT, curate, sales_of_class
 from feira.schemas import CURATED_COLUMNS, CURATED_SALES, LOAD_RUNS, SALES_SUMMARY
 from feira.sources.published import (
     State,
@@ -27,7 +26,7 @@ from feira.sources.published import (
     published_state,
     read_state,
 )
-from feira.sources.sinks import append_table, write_table
+from feira.sources.sinks import PERIOD_KEYS, append_table, write_table
 from feira.sources.tables import read_curated_sales, read_partitioned, read_raw_sales
 from feira.sources.workspace import staged
 
@@ -40,7 +39,7 @@ CORRECTION_RUN_AT = datetime(2026, 1, 2, 3, 0, tzinfo=timezone.utc)
 
 def clean_batch(raw: DataFrame, run_at: datetime = DEFAULT_RUN_AT) -> DataFrame:
     """The clean rows a curation run of `raw` would write, stamped with `run_at`."""
-    return route_clean(classified_sales(with_arrays(raw)), RunStamp(run_at))
+    return route_clean(sales_of_class(raw, "clean", CURATED_COLUMNS), RunStamp(run_at))
 
 
 def upsert_curated(spark: SparkSession, batch: DataFrame, history_path: str, name: str = "") -> None:
@@ -54,9 +53,12 @@ def upsert_curated(spark: SparkSession, batch: DataFrame, history_path: str, nam
     batch = staged(batch.select(*CURATED_COLUMNS), "batch")
     before = published_state(spark, history_path)
     history = read_state(spark, history_path, before, CURATED_SALES)
-    touched = months_of(batch) | months_of(history.join(batch, "sale_id", "left_semi"))
+    replaced = history.select("sale_id", *PERIOD_KEYS).join(batch.select("sale_id"), "sale_id", "left_semi")
+    # Written out, so that Spark knows how few they are and need not shuffle the history to leave them out.
+    replaced = staged(replaced, "replaced")
+    touched = months_of(batch) | months_of(replaced)
     old = read_state(spark, history_path, before, CURATED_SALES, touched)
-    kept = old.join(batch, "sale_id", "left_anti")
+    kept = old.join(replaced.select("sale_id"), "sale_id", "left_anti")
     publish_months(history_path, before, kept.unionByName(batch), touched, name)
 
 

@@ -14,7 +14,7 @@ from feira.operators.dashboards import monthly_growth
 from feira.functions.parsing import NOT_NUMERIC
 from feira.operators.rules import RunStamp, route_clean
 from feira.operators.standardize import standardize_sales
-from feira.plans.curation import classified_sales
+from feira.plans.curation import STAGED_COLUMNS, classified_sales, sales_of_class
 from feira.plans.history import clean_batch
 
 
@@ -155,3 +155,18 @@ def test_choosing_clean_sales_parses_no_number_again(spark, capsys):
     plan = capsys.readouterr().out
     filters = [line for line in plan.splitlines() if re.match(r"\W*Filter ", line)]
     assert NOT_NUMERIC in plan and filters and not any(NOT_NUMERIC in line for line in filters)
+
+
+def test_each_class_holds_the_latest_versions_only(spark):
+    versions = [
+        {"sale_id": sale, "data_venda": f"2025-03-0{i + 1}", **change}
+        for sale, order in {"A": "cfr", "B": "frc", "C": "rcf", "D": "c", None: "cr"}.items()
+        for i, kind in enumerate(order)
+        for change in [{"c": {}, "f": {"fornecedor": None}, "r": {"quantidade": "0"}}[kind]]
+    ]
+    raw = raw_rows(spark, *versions)
+    expected = classified_sales(raw).select(*STAGED_COLUMNS)
+    for classe, ids in {"clean": {"B", "D"}, "flagged": {"C"}, "rejected": {"A", None}}.items():
+        got = sales_of_class(raw, classe, STAGED_COLUMNS).select(*STAGED_COLUMNS).collect()
+        assert {r.sale_id for r in got} == ids
+        assert sorted(got, key=str) == sorted(expected.where(F.col("classe") == classe).collect(), key=str)

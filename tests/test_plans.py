@@ -10,6 +10,7 @@ from feira.plans.curation import classified_sales
 from feira.plans.history import clean_batch, scan_period
 from feira.sources.sinks import write_partitioned
 from feira.sources.tables import read_curated_history, read_raw_sales
+from feira.streaming.curation import decide
 
 
 def plan_text(df, capsys, mode="formatted") -> str:
@@ -29,6 +30,20 @@ def test_dedup_has_one_exchange_and_a_partial_limit(spark, tiny, capsys):
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
 
 
+def test_the_jvm_compiles_the_parsers(spark, tiny, capsys):
+    raw = read_raw_sales(spark, tiny)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan has no code before it runs
+    try:
+        frames = classified_sales(raw).select(*curation.STAGED_COLUMNS), clean_batch(raw), decide(raw)
+        plans = [plan_text(df, capsys, "codegen") for df in frames]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    for plan in plans:
+        # The JVM only interprets methods of more than 8000 bytes.
+        assert max(int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", plan)) <= 8000
+
+
 def test_curation_reads_only_needed_raw_columns_before_the_shuffle(spark, tiny, capsys):
     plan = plan_text(curation.classify_sales(spark, tiny), capsys, "simple")
     columns = scanned_columns(plan)

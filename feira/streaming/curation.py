@@ -20,7 +20,9 @@ checkpoint; all folders must be on shared storage.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from multiprocessing.pool import ThreadPool
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -36,7 +38,7 @@ from feira.sources.published import matching
 
 LATE_AFTER_DAYS = 31
 MERGE_EVERY = 50
-BYTES_PER_BATCH = 32 << 20
+BYTES_PER_BATCH = 256 << 20
 
 # A decision row; its first five columns are the dedup order of a version.
 DECISIONS = (
@@ -110,7 +112,10 @@ def _read(spark: SparkSession, paths: StreamPaths, table: str, schema: str) -> t
 
 def merge_batches(spark: SparkSession, paths: StreamPaths) -> None:
     """Merge all finished batches into one table each of decisions and file counts."""
-    last = max(_finished(spark, paths, "batches", "decisions"), default=None)
+    batches = _finished(spark, paths, "batches", "decisions").keys()
+    if batches != _finished(spark, paths, "batches", "quality").keys():
+        return  # A batch stopped after one of its tables. It runs again, and can be merged then.
+    last = max(batches, default=None)
     if last is None or last in _finished(spark, paths, "merged", "decisions"):
         return
     file_quality(spark, paths).write.mode("overwrite").parquet(paths.folder("merged", last, "quality"))
@@ -128,8 +133,13 @@ class CurationBatch:
 
     def __call__(self, rows: DataFrame, batch_id: int) -> None:
         tables = {"quality": file_quality_counts(rows), "decisions": decide(rows, self.late_after_days)}
-        for name, table in tables.items():
-            table.write.mode("overwrite").parquet(self.paths.folder("batches", batch_id, name))
+
+        def write(name: str) -> None:
+            tables[name].write.mode("overwrite").parquet(self.paths.folder("batches", batch_id, name))
+
+        # Both at once, so that one uses the cores that the other leaves idle.
+        with ThreadPool(len(tables)) as pool:
+            pool.map(inheritable_thread_target(rows.sparkSession)(write), tables)
         if (batch_id + 1) % self.merge_every == 0:
             merge_batches(rows.sparkSession, self.paths)
 

@@ -103,6 +103,20 @@ def test_replays_and_merges_change_no_total(spark, scratch):
     assert tables() == once
 
 
+def test_a_half_written_batch_is_not_merged(spark, scratch):
+    paths = StreamPaths(state=f"{scratch}/state", checkpoint=f"{scratch}/checkpoint")
+    batch, rows = CurationBatch(paths), raw_rows(spark, {"sale_id": "A"}, source_file="f1", landed_at=day(2))
+    for stopped in ("quality", "decisions"):
+        batch(rows, 0)
+        os.remove(f"{paths.folder('batches', 0, stopped)}/_SUCCESS")
+        merge_batches(spark, paths)
+        assert not os.path.exists(f"{scratch}/state/merged")
+    batch(rows, 0)
+    merge_batches(spark, paths)
+    assert [r.linhas for r in file_quality(spark, paths).collect()] == [1]
+    assert [r.sale_id for r in current_classification(spark, paths).collect()] == ["A"]
+
+
 def curate_small_files(spark, scratch):
     """Six files of one sale each, curated with the default batch size."""
     for i in range(6):
@@ -128,3 +142,15 @@ def test_files_of_one_batch_are_counted_apart(spark, scratch):
 def test_revenue_of_files_that_share_a_batch(spark, scratch):
     (row,) = store_month_revenue(spark, curate_small_files(spark, scratch)).collect()
     assert row.qtd_vendas == 6
+
+
+def test_a_batch_takes_many_megabytes(spark, scratch):
+    # Random text, made up so that three files hold about 60 MB.
+    noise = F.concat_ws("", F.transform(F.sequence(F.lit(1), F.lit(1000)), lambda i: F.sha2(F.concat(i, F.rand()), 256)))
+    for i in range(3):
+        rows = raw_rows(spark, {"sale_id": f"S{i}"}, source_file=f"f{i}", landed_at=day(2)).crossJoin(spark.range(320))
+        land(rows.withColumn("bairro_entrega", noise).drop("id"), f"{scratch}/landing/{i}")
+    paths = StreamPaths(state=f"{scratch}/state", checkpoint=f"{scratch}/checkpoint")
+    start_curation_stream(spark, f"{scratch}/landing", paths).awaitTermination()
+    assert len(os.listdir(f"{scratch}/state/batches")) == 1
+    assert {(r.source_file, r.linhas) for r in file_quality(spark, paths).collect()} == {(f"f{i}", 320) for i in range(3)}

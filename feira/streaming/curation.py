@@ -163,6 +163,10 @@ def start_curation_stream(
     says after how many batches the decisions are merged. With `available_now` the
     query processes every file present, then stops; a later call with the same paths
     resumes after the last file it committed.
+
+    Spark lists every folder, and every file of a batch, in a task of its own. With
+    many small files, set `spark.sql.sources.parallelPartitionDiscovery.parallelism`
+    to a few times the number of cores for as long as the stream runs.
     """
     limit = ("maxBytesPerTrigger", bytes_per_batch) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     stream = (

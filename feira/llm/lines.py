@@ -13,12 +13,12 @@ Everything here is built-in column functions and joins.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feira.llm.rows import with_row_keys
+from feira.llm.rows import with_likely_match, with_row_keys
 from feira.operators.components import connected_components
-from feira.sources.workspace import new_scratch, remove_own_folder, staged
+from feira.sources.workspace import staged
 
 MIN_CHARS = 20
 CHARS_PER_EDIT = 30
@@ -33,24 +33,23 @@ def edits_allowed(length: Column) -> Column:
     return F.least(F.lit(MAX_EDITS), F.floor(length / CHARS_PER_EDIT)).cast("int")
 
 
-def _looked_up(lines: DataFrame, name: str, most_shorter: int) -> DataFrame:
-    """(segment, name): hashes of the substrings of each line that can be a segment of a similar line.
+def _looked_up(lines: DataFrame) -> DataFrame:
+    """(segment, hash, own): hashes of the substrings of each line that can be a segment of a similar line.
 
-    Looks at lines of the same length and of up to `most_shorter` characters less.
-    With 0, these are the line's own segments.
+    Looks at lines of the same length and of up to MAX_EDITS characters less. The
+    line's own segments are marked as `own`.
     """
     places = []
     for edits in range(1, MAX_EDITS + 1):
-        for shorter in range(min(edits, most_shorter) + 1):
+        for shorter in range(edits + 1):
             for i in range(edits + 1):
                 # i edits can lie before the segment at most, and the others after it.
                 low, high = max(-i, shorter - (edits - i)), min(i, shorter + (edits - i))
-                shifts = range(low, high + 1) if most_shorter else [0]
-                places += [F.struct(*[F.lit(x) for x in (edits, shorter, i, shift)]) for shift in shifts]
+                places += [F.struct(*[F.lit(x) for x in (edits, shorter, i, shift)]) for shift in range(low, high + 1)]
     rows = lines.select(
         "line",
-        "length",
-        F.col("hash").alias(name),
+        "hash",
+        F.char_length("line").alias("length"),
         F.inline(F.array(*places)).alias("edits", "shorter", "i", "shift"),
     )
     rows = rows.withColumn("length", F.col("length") - F.col("shorter"))
@@ -65,7 +64,7 @@ def _looked_up(lines: DataFrame, name: str, most_shorter: int) -> DataFrame:
         (F.col("start") >= 0) & (F.col("start") + F.col("size") <= F.col("length") + F.col("shorter"))
     )
     segment = F.xxhash64("length", "i", F.substring("line", F.col("start") + 1, F.col("size")))
-    return rows.select(segment.alias("segment"), name)
+    return rows.select(segment.alias("segment"), "hash", F.expr("shorter = 0 and shift = 0").alias("own"))
 
 
 def letter_pairs(line: Column) -> Column:
@@ -85,20 +84,21 @@ def similar_lines(lines: DataFrame) -> DataFrame:
 
     `lines` has hash and line; lines may repeat.
     """
-    distinct = lines.where(F.char_length("line") >= CHARS_PER_EDIT).select("hash", "line").distinct()
-    spark, folder = lines.sparkSession, new_scratch(lines.sparkSession, "distinct-lines")
-    distinct.withColumn("length", F.char_length("line")).write.parquet(folder)
-    distinct = spark.read.schema("hash bigint, line string, length int").parquet(folder)
-    index, lookup = _looked_up(distinct, "a", 0), _looked_up(distinct, "b", MAX_EDITS)
+    lines = lines.where(F.char_length("line") >= CHARS_PER_EDIT).select("hash", "line")
 
     # Most segments belong to one line alone; only the others are looked at closely.
-    shared = (lookup["segment"] == index["segment"]) & (F.col("a") != F.col("b"))
-    lookup = staged(lookup.join(index, shared, "left_semi"), "shared-segments")
-    index = staged(index.join(lookup.select("segment").distinct(), "segment", "left_semi"), "segment-index")
-    # Written out, so that Spark knows how few they are and need not shuffle the texts of all lines.
+    owner, same_segment = F.when(F.col("own"), F.col("hash")), Window.partitionBy("segment")
+    lookup = _looked_up(lines).withColumns({"first": F.min(owner).over(same_segment), "last": F.max(owner).over(same_segment)})
+    shared = staged(lookup.where("first <> hash or last <> hash").distinct(), "shared-segments")
+    lookup = shared.select("segment", F.col("hash").alias("b")).distinct()
+    # An only owner is missing from the shared segments, but is named as the first and last one of the others.
+    owners = F.array("first", "last", F.when(F.col("own"), F.col("hash")))
+    index = shared.select("segment", F.explode(F.array_compact(owners)).alias("a")).distinct()
     close = staged(index.select(F.col("a").alias("hash")).union(lookup.select("b")).distinct(), "close-hashes")
-    close = staged(distinct.join(close, "hash", "left_semi").withColumn("pairs", letter_pairs(F.col("line"))), "close-lines")
-    remove_own_folder(spark, folder)
+    # Lines that no other resembles go before the shuffle, so that few texts are moved.
+    texts = with_likely_match(lines, "hash", close).where("likely").select("hash", "line").distinct()
+    texts = texts.join(close, "hash", "left_semi").withColumns({"length": F.char_length("line"), "pairs": letter_pairs(F.col("line"))})
+    close = staged(texts, "close-lines")
 
     index = index.join(close.select(F.col("hash").alias("a"), F.col("pairs").alias("pairs_a")), "a")
     lookup = lookup.join(close.select(F.col("hash").alias("b"), F.col("pairs").alias("pairs_b")), "b")
@@ -180,13 +180,17 @@ def remove_repeated_lines(
     # Written out, so that the next join can split a line shared by very many documents.
     repeated = staged(counted.select("hash", "component").join(boilerplate, "component").select("hash", "first"), "lines")
     removed = (
-        places.join(repeated, "hash")
+        with_likely_match(places, "hash", repeated).where("likely").join(repeated, "hash")
         .where(F.col("place") != F.col("first"))
         .groupBy(F.col("place.key").alias(key))
         .agg(F.collect_set("place.line_no").alias("removed_lines"))
     )
     # Written out, so that Spark knows its size before it decides whether to shuffle the texts.
-    cut = keyed.join(staged(removed, "removed-lines"), key, "left")
+    removed = staged(removed, "removed-lines")
+    rows = with_likely_match(keyed, key, removed)
+    # Documents that keep all lines stay where they are; only the others meet their line numbers.
+    whole = rows.where("not likely").withColumn("removed_lines", F.lit(None).cast("array<int>"))
+    cut = rows.where("likely").join(removed, key, "left").unionByName(whole)
 
     def without_removed(parts: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("removed_lines"))

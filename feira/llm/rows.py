@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from feira.sources.workspace import staged
 
+MARKS = 1 << 26
+MARKS_PER_PART = 1 << 15  # What one value of Spark's bitmap functions holds.
+
 
 def with_row_keys(docs: DataFrame, id_column: str = "doc_id") -> tuple[DataFrame, str]:
     """`docs` with a unique key for each row, and the name of the key column.
@@ -28,6 +31,23 @@ def with_file_row_keys(docs: DataFrame, id_column: str = "doc_id") -> tuple[Data
     return docs.withColumn(name, _key(id_column, F.xxhash64("_metadata.file_path", "_metadata.row_index"))), name
 
 
+def with_likely_match(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """`rows` with a column `likely`: false only if no row of `keys` has the same value in `column`.
+
+    Rows without a match can so be told apart before a join shuffles them. The values
+    of `keys` become marks in a bitmap of fixed size (8 MB), which every executor gets.
+    The more values there are, the more rows are taken for likely ones; no match is missed.
+    """
+    spot = F.pmod(F.xxhash64(column), F.lit(MARKS))
+    part, place = F.shiftright(spot, 15).cast("int"), spot.bitwiseAND(F.lit(MARKS_PER_PART - 1))
+    marks = keys.select(part.alias("_part"), place.alias("_place")).repartition("_part")
+    marks = marks.groupBy("_part").agg(F.bitmap_construct_agg("_place").alias("_marks"))
+    byte = F.substring("_marks", (F.shiftright(place, 3) + 1).cast("int"), F.lit(1))
+    marked = F.getbit(F.conv(F.hex(byte), 16, 10).cast("bigint"), place.bitwiseAND(F.lit(7)).cast("int")) == 1
+    joined = rows.withColumn("_part", part).join(F.broadcast(marks), "_part", "left")
+    return joined.withColumn("likely", F.coalesce(marked, F.lit(False))).drop("_part", "_marks")
+
+
 def _free_name(docs: DataFrame) -> str:
     name = "row_key"
     while name in docs.columns:

@@ -27,7 +27,7 @@ from feira.llm import (
     secrets,
     urls,
 )
-from feira.llm.rows import with_file_row_keys
+from feira.llm.rows import with_file_row_keys, with_likely_match
 
 ODD_TEXTS = [None, "", " \n\t ", "one", "one", "word " * 30_000, "Straße é 漢字 \x1c x\n\n\nend", "a\\b <| x"]
 ODD = "doc_id long, text string, lang string, source string, n_chars long, spans string, hash string, component_id int"
@@ -126,6 +126,16 @@ def test_passage_removal_matches_brute_force(spark, window):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text, r.kept_sha256) for r in got} == expected
 
 
+def test_rows_without_a_match_are_told_apart_before_a_join(spark):
+    rows = spark.range(20_000).select(F.when(F.col("id") > 0, F.col("id")).alias("key"))
+    keys = rows.where("key % 100 = 7 or key is null")
+    likely = {r.key for r in with_likely_match(rows, "key", keys).where("likely").collect()}
+    assert {None, *range(7, 20_000, 100)} <= likely
+    assert len(likely) < 250
+    assert with_likely_match(rows, "key", keys).count() == 20_000
+    assert with_likely_match(rows, "key", keys.limit(0)).where("likely").count() == 0
+
+
 def test_similar_lines_match_levenshtein(spark):
     rng = random.Random(3)
     texts = set()

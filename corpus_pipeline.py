@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feira.llm import benchmarks, fingerprints, lines, mixing, quality
-from feira.llm.rows import with_row_keys
+from feira.llm.rows import with_file_row_keys, with_row_keys
 from feira.sources.tables import table_path
 from feira.sources.workspace import staged
 
@@ -26,9 +26,11 @@ def line_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
     """Documents without boilerplate lines; those with nothing else go. n_chars follows the text.
 
     Lines with few copies stay: cutting them would leave scraps of near copies, which
-    the next stage could no longer recognise and drop whole.
+    the next stage could no longer recognise and drop whole. `docs` must come straight
+    from Parquet files.
     """
-    cut = lines.remove_repeated_lines(docs, max_copies=lines.MAX_COPIES)
+    keyed, key = with_file_row_keys(docs)
+    cut = lines.remove_repeated_lines(keyed, max_copies=lines.MAX_COPIES, key_column=key)
     changed = F.col("removed_lines").isNotNull()
     return (
         cut.where(~changed | (F.trim("text") != ""))
